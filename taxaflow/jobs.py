@@ -13,6 +13,7 @@ from taxaflow.operators import links as links_ops
 from taxaflow.operators import names as names_ops
 from taxaflow.operators import vernaculars as vernacular_ops
 from taxaflow.plans import checklist, quality, reports
+from taxaflow.plans import tree as tree_reports
 from taxaflow.sources.snapshot import load_snapshot
 
 
@@ -336,3 +337,25 @@ def resolve_accepted_names(spark: SparkSession, root: str) -> DataFrame:
 def children_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per tree node: its number of direct children."""
     return reports.children_counts(load_snapshot(spark, root))
+
+
+# ---------------------------------------------------------------- tree walks
+
+def taxon_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree node: depth and root of its parent walk."""
+    return tree_reports.taxon_depth(load_snapshot(spark, root))
+
+
+def classification_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree node: nearest kingdom, phylum, class, order, family and genus."""
+    return tree_reports.classification_paths(load_snapshot(spark, root))
+
+
+def descendant_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree node: number of descendants at any depth."""
+    return tree_reports.descendant_counts(load_snapshot(spark, root))
+
+
+def hierarchy_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Tree nodes that lie on a parent cycle."""
+    return tree_reports.hierarchy_cycles(load_snapshot(spark, root))

@@ -14,4 +14,11 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """The SQL of ``name``; a ``{{other}}`` placeholder stands for the statement
+    of another file, as a subquery."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for other in names():
+        token = "{{" + other + "}}"
+        if token in text:
+            text = text.replace(token, "(" + load(other) + ")")
+    return text
