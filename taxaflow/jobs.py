@@ -14,6 +14,9 @@ from taxaflow.operators import names as names_ops
 from taxaflow.operators import vernaculars as vernacular_ops
 from taxaflow.plans import checklist, quality, reports
 from taxaflow.plans import tree as tree_reports
+from taxaflow.plans import convert
+from taxaflow.session import scratch_path
+from taxaflow.sinks.tsv import export_tsv, read_lines
 from taxaflow.sources.snapshot import load_snapshot
 
 
@@ -359,3 +362,37 @@ def descendant_counts(spark: SparkSession, root: str) -> DataFrame:
 def hierarchy_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Tree nodes that lie on a parent cycle."""
     return tree_reports.hierarchy_cycles(load_snapshot(spark, root))
+
+
+# ---------------------------------------------------------------- conversion and export
+
+def convert_checklist(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Convert the snapshot at ``root`` into the six checklist tables under
+    ``out`` (default: a fresh folder under the shared checkpoint folder); one
+    (table, rows) line per table."""
+    target = out or scratch_path(spark, "checklist")
+    return convert.convert_checklist(load_snapshot(spark, root), target)
+
+
+def _export(spark: SparkSession, table: DataFrame, out: str | None, label: str) -> DataFrame:
+    target = out or scratch_path(spark, label)
+    export_tsv(table, target)
+    return read_lines(spark, target)
+
+
+def export_reference_tsv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the Reference table as tab-delimited text; its lines."""
+    return _export(spark, checklist.build_reference(load_snapshot(spark, root)), out,
+                   "reference-tsv")
+
+
+def export_taxon_tsv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the Taxon table as tab-delimited text; its lines."""
+    return _export(spark, checklist.build_taxon(load_snapshot(spark, root)), out, "taxon-tsv")
+
+
+def export_vernacular_name_tsv(spark: SparkSession, root: str,
+                               out: str | None = None) -> DataFrame:
+    """Export the VernacularName table as tab-delimited text; its lines."""
+    return _export(spark, checklist.build_vernacular_name(load_snapshot(spark, root)), out,
+                   "vernacular-tsv")

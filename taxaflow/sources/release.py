@@ -20,7 +20,7 @@ def release_date_from_path(path: Column | str, prefix: str = rules.RELEASE_DIR_P
     day = F.regexp_extract(p, pattern, 2)
     year = F.regexp_extract(p, pattern, 3)
     text = F.concat(F.lit("20"), year, F.lit("-"), month, F.lit("-"), day)
-    return F.when(month != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(month != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def read_with_release_date(spark: SparkSession, path: str, table: str, fmt: str = "parquet",

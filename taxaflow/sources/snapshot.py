@@ -7,6 +7,7 @@ error. Reads are lazy, so column pruning and filters still reach the scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -16,16 +17,14 @@ from taxaflow.sinks.tsv import unescape_text
 
 PARQUET_LAYOUT = "{root}/{table}.parquet"
 
-# Tab-separated text dumps: one header line, LF line ends, backslash escapes and
-# \N for NULL, in a single-byte encoding.
+# Tab-separated text dumps: one header line per file, LF line ends, no quoting,
+# backslash escapes (so no raw NUL occurs in a line) and \N for NULL, in a
+# single-byte encoding.
 DUMP_OPTIONS = {
     "sep": "\t",
-    "header": "true",
     "encoding": "ISO-8859-1",
     "nullValue": "\\N",
-    "quote": "",
     "lineSep": "\n",
-    "mode": "FAILFAST",
 }
 
 _LENIENT_TYPES = ("date", "timestamp", "timestamp_ntz")
@@ -47,12 +46,32 @@ def typed_columns(table: str, fmt: str = "parquet") -> list[Column]:
     return [_typed(name, sql_type, from_text) for name, sql_type in source_columns(table)]
 
 
+def _read_dump(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Untyped, still-escaped text columns of a dump, NULL tokens resolved.
+
+    Lines are read whole (NUL cannot occur in a line, so it serves as the
+    reader's separator) and split on the field separator here: a generic CSV
+    reader would turn empty fields into NULL.
+    """
+    opts = {**DUMP_OPTIONS, **options}
+    sep, null_token = opts["sep"], opts["nullValue"]
+    common = {"encoding": opts["encoding"], "lineSep": opts["lineSep"], "quote": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = spark.read.options(**common, sep=sep, header="true").csv(path).columns
+    lines = spark.read.options(**common, sep="\u0000", header="false").csv(path)
+    line = F.coalesce(F.col("_c0"), F.lit(""))
+    fields = F.split(line, re.escape(sep), -1)
+    body = lines.filter(line != sep.join(names))
+    return body.select([F.when(fields[i] == null_token, None).otherwise(fields[i]).alias(name)
+                        for i, name in enumerate(names)])
+
+
 def raw_reader(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The untyped file scan behind :func:`read_table`."""
     if fmt == "parquet":
         return spark.read.options(**options).parquet(path)
     if fmt == "dump":
-        return spark.read.options(**{**DUMP_OPTIONS, **options}).csv(path)
+        return _read_dump(spark, path, **options)
     raise ValueError(f"unknown source format {fmt!r}")
 
 
