@@ -45,22 +45,32 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _double(state: DataFrame, combine: dict[str, Combine]) -> DataFrame:
+def _double(state: DataFrame, combine: dict[str, Combine], count_below: bool) -> DataFrame:
     """One doubling round: each node with a next node appends that node's
-    segment to its own."""
+    segment to its own. With ``count_below``, every node t also adds the
+    ``below`` of the nodes whose segment ends just before t (its descendants at
+    the next distance band), aggregated on the map side before the shuffle."""
     active = state.filter(F.col("nxt").isNotNull())
     finished = state.filter(F.col("nxt").isNull())
     ahead = state.select(F.col("tsn").alias("_t"), F.col("nxt").alias("_nxt"),
                          F.col("span").alias("_span"),
                          *[F.col(c).alias(f"_{c}") for c in combine])
+    carried = ["below"] if count_below else []
     stepped = active.join(ahead, active.nxt == ahead._t, "inner").select(
         "tsn", F.col("_nxt").alias("nxt"), (F.col("span") + F.col("_span")).alias("span"),
-        *[fn(F.col(c), F.col(f"_{c}")).alias(c) for c, fn in combine.items()])
-    return finished.unionByName(stepped)
+        *[fn(F.col(c), F.col(f"_{c}")).alias(c) for c, fn in combine.items()], *carried)
+    doubled = finished.unionByName(stepped)
+    if not count_below:
+        return doubled
+    gains = active.groupBy(F.col("nxt").alias("_g")).agg(F.sum("below").alias("_gain"))
+    return (doubled.join(gains, doubled.tsn == gains._g, "left")
+            .withColumn("below", F.col("below") + F.coalesce(F.col("_gain"), F.lit(0)))
+            .drop("_g", "_gain"))
 
 
 def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
-         combine: dict[str, Combine] | None = None, cover_cycles: bool = False) -> DataFrame:
+         combine: dict[str, Combine] | None = None, cover_cycles: bool = False,
+         count_below: bool = False) -> DataFrame:
     """Fold values along every node's walk.
 
     ``nodes`` has ``tsn`` and ``parent`` (see :func:`walk_edges`) plus whatever
@@ -70,15 +80,24 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
     (earlier, later). For stopping walks the segment is the whole walk; for
     cyclic walks it covers the whole path (tail and cycle, with repeats) only
     when ``cover_cycles`` is set, and ``nxt`` is then a node on the cycle.
+
+    With ``count_below``, ``below`` is the number of nodes whose walk passes
+    through the node, right for every node that is not itself on a cycle.
     """
     initial, combine = initial or {}, combine or {}
+    extra = []
+    if count_below:
+        children = nodes.filter(F.col("parent").isNotNull()).groupBy(
+            F.col("parent").alias("_p")).agg(F.count(F.lit(1)).alias("_children"))
+        nodes = nodes.join(children, nodes.tsn == children._p, "left")
+        extra = [F.coalesce(F.col("_children"), F.lit(0)).alias("below")]
     state = nodes.select("tsn", F.col("parent").alias("nxt"), F.lit(1).cast("long").alias("span"),
-                         *[col.alias(name) for name, col in initial.items()])
+                         *[col.alias(name) for name, col in initial.items()], *extra)
     state = _checkpoint(state)
     active = state.filter(F.col("nxt").isNotNull()).count()
     span = 1
     while active:
-        state = _checkpoint(_double(state, combine))
+        state = _checkpoint(_double(state, combine, count_below))
         span *= 2
         still = state.filter(F.col("nxt").isNotNull()).count()
         if still == active:
@@ -90,7 +109,7 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
         cyclic = _checkpoint(state.filter(F.col("nxt").isNotNull()))
         needed = 2 ** math.ceil(math.log2(max(active, 1)))
         while span < needed:
-            cyclic = _checkpoint(_double(cyclic, combine))
+            cyclic = _checkpoint(_double(cyclic, combine, count_below))
             span *= 2
         result = finished.unionByName(cyclic)
     return result.withColumn("cyclic", F.col("nxt").isNotNull())
@@ -129,12 +148,10 @@ def nearest_ranked_ancestors(hierarchy: DataFrame, ranks: DataFrame,
     return walked.select("tsn", *initial)
 
 
-def cycle_structure(hierarchy: DataFrame) -> DataFrame:
-    """Nodes whose walk never stops: ``tsn``, ``entry`` (a node on the cycle
-    the walk ends in), ``on_cycle`` and ``cycle_id`` (the cycle's smallest id),
-    ``cycle_length`` for nodes on a cycle."""
-    walked = walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
-                  cover_cycles=True)
+def _cycles_of(walked: DataFrame) -> DataFrame:
+    """From a covering walk with ``low`` (smallest id on the segment): per
+    node whose walk never stops, ``cycle_id`` of the cycle it ends in, and
+    ``on_cycle`` with ``cycle_length`` for nodes on that cycle."""
     cyclic = walked.filter("cyclic").select("tsn", F.col("nxt").alias("entry"), "low")
     # Every cycle node is the 2^k-th successor of some node of its own cycle, and a
     # cycle node's covered segment is exactly its cycle, so its smallest id names it.
@@ -145,50 +162,27 @@ def cycle_structure(hierarchy: DataFrame) -> DataFrame:
     entry_cycle = cycles.select(F.col("tsn").alias("entry"), F.col("cycle_id").alias("_entry_cycle"))
     return (cyclic.join(entry_cycle, "entry", "left")
             .join(cycles.select("tsn", "cycle_length", F.lit(True).alias("on_cycle")), "tsn", "left")
-            .select("tsn", "entry", F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"),
+            .select("tsn", F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"),
                     F.col("_entry_cycle").alias("cycle_id"), "cycle_length"))
 
 
 def cycle_members(hierarchy: DataFrame) -> DataFrame:
     """Nodes on a parent cycle with the cycle's length (1 for a self-parent)."""
-    return (cycle_structure(hierarchy).filter("on_cycle")
+    walked = walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
+                  cover_cycles=True)
+    return (_cycles_of(walked).filter("on_cycle")
             .select("tsn", F.col("cycle_length").cast("int").alias("cycle_length")))
 
 
-def subtree_sizes(edges: DataFrame) -> DataFrame:
-    """``tsn`` and ``below``, the number of nodes whose walk passes through it,
-    over acyclic ``edges`` (``tsn``, ``parent``), by the doubling sum."""
-    children = edges.filter(F.col("parent").isNotNull()).groupBy(
-        F.col("parent").alias("tsn")).agg(F.count(F.lit(1)).alias("_children"))
-    state = edges.join(children, "tsn", "left").select(
-        "tsn", F.col("parent").alias("nxt"), F.coalesce("_children", F.lit(0)).alias("below"))
-    state = _checkpoint(state)
-    while state.filter(F.col("nxt").isNotNull()).limit(1).count():
-        gains = state.filter(F.col("nxt").isNotNull()).groupBy(F.col("nxt").alias("tsn")).agg(
-            F.sum("below").alias("_gain"))
-        ahead = state.select(F.col("tsn").alias("_t"), F.col("nxt").alias("_nxt"))
-        stepped = (state.join(gains, "tsn", "left")
-                   .join(ahead, state.nxt == ahead._t, "left")
-                   .select("tsn", F.col("_nxt").alias("nxt"),
-                           (F.col("below") + F.coalesce("_gain", F.lit(0))).alias("below")))
-        state = _checkpoint(stepped)
-    return state.select("tsn", "below")
-
-
 def descendant_counts(hierarchy: DataFrame) -> DataFrame:
     """``tsn`` and ``descendants``: the other nodes whose walk reaches it after
-    one or more moves. Nodes on one cycle descend from one another, together
-    with every node whose walk runs into that cycle."""
-    edges = walk_edges(hierarchy)
-    cycles = _checkpoint(cycle_structure(hierarchy))
-    on_cycle = cycles.filter("on_cycle").select("tsn", F.lit(True).alias("_on_cycle"))
-    # Cutting every cycle edge leaves a forest whose subtree sizes are right for
-    # all nodes off the cycles.
-    forest = edges.join(on_cycle, "tsn", "left").select(
-        "tsn", F.when(F.col("_on_cycle").isNull(), F.col("parent")).alias("parent"))
-    sizes = subtree_sizes(forest)
+    one or more moves. A node on a cycle has as descendants every other node
+    whose walk runs into that cycle (the cycle's basin, itself excluded)."""
+    walked = _checkpoint(walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
+                              cover_cycles=True, count_below=True))
+    cycles = _cycles_of(walked)
     basins = cycles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("_basin"))
     cycle_counts = (cycles.filter("on_cycle").join(basins, "cycle_id", "inner")
                     .select("tsn", (F.col("_basin") - 1).alias("_cycle_desc")))
-    return sizes.join(cycle_counts, "tsn", "left").select(
+    return walked.join(cycle_counts, "tsn", "left").select(
         "tsn", F.coalesce("_cycle_desc", "below").cast("long").alias("descendants"))

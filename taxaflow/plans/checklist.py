@@ -34,22 +34,29 @@ def _null_text() -> F.Column:
     return F.lit(None).cast("string")
 
 
+def taxon_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Tree nodes with the Taxon columns that need no reference links: ``tsn``,
+    ``parent_tsn``, ``provisional``, ``update_date`` and ``extinct``."""
+    nodes = tables["hierarchy"].select("tsn", "parent_tsn")
+    units = tables["taxonomic_units"].select("tsn", "uncertain_prnt_ind", "update_date")
+    taxa = flag_extinct(nodes.join(units, "tsn", "left"), tables["extinct"], "tsn", max_rows)
+    return taxa.select("tsn", "parent_tsn",
+                       flag_provisional("uncertain_prnt_ind").alias("provisional"),
+                       "update_date", "extinct")
+
+
 def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
                 max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
     """Taxon: one row per tree node with its tree parent, whether its placement is
     provisional, its reviewers and cited publications, its unit's update date,
     whether it is on the extinct list, and its record link."""
-    nodes = tables["hierarchy"].select("tsn", "parent_tsn")
-    units = tables["taxonomic_units"].select("tsn", "uncertain_prnt_ind", "update_date")
     summary = taxon_link_summary(tables["reference_links"], tables["experts"], max_rows)
-    taxa = (nodes.join(units, "tsn", "left")
-            .join(summary, "tsn", "left"))
-    taxa = flag_extinct(taxa, tables["extinct"], "tsn", max_rows)
+    taxa = taxon_core(tables, max_rows).join(summary, "tsn", "left")
     return taxa.select(
         F.col("tsn").alias("ID"),
         F.col("parent_tsn").alias("parentID"),
         F.col("tsn").alias("nameID"),
-        flag_provisional("uncertain_prnt_ind").alias("provisional"),
+        F.col("provisional"),
         F.col("scrutinizer"),
         F.col("update_date").alias("scrutinizerDate"),
         F.col("referenceID"),
@@ -58,32 +65,34 @@ def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         _null_text().alias("remarks"))
 
 
-def name_records(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Usable names with parts, authorship, rank and link flags, before the
-    subgenus rewrites; keeps the unit columns the later steps read."""
+def name_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Usable names (they fit a shape and are no database artifact) with their
+    final scientific name and parts, authorship, rank and code; no link flags
+    or status yet. Keeps ``kingdom_id``, ``name_usage`` and ``unaccept_reason``.
+
+    Subgenus names are rewritten to the bare subgenus; names directly under a
+    subgenus (by the name's own parent, one hop) take it as infrageneric
+    epithet, which wins over the first rewrite."""
     units = tables["taxonomic_units"].select(
         "tsn", "parent_tsn", "kingdom_id", "rank_id", "unit_name1", "unit_name2", "unit_name3",
         "unit_name4", "complete_name", "name_usage", "unaccept_reason", "taxon_author_id")
     shaped = split_name_parts(drop_artifact_names(units))
     named = join_rank_name(join_authorship(shaped, tables["taxon_authors_lkp"], max_rows),
                            tables["taxon_unit_types"], max_rows)
-    flags = name_link_summary(tables["reference_links"])
-    return (named.join(flags, "tsn", "left")
-            .withColumn("scientificName", F.col("complete_name")))
+    named = (named.withColumn("scientificName", F.col("complete_name"))
+             .withColumns(subgenus_rewrite_columns("rank")))
+    parents = broadcast_if_bounded(subgenus_parents(tables["taxonomic_units"]), max_rows)
+    named = (named.join(parents, named.parent_tsn == parents._parent_tsn, "left")
+             .withColumns(inherited_subgenus_columns()))
+    return named.withColumn("code", nomenclatural_code("kingdom_id"))
 
 
 def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
                max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Name: one row per usable name (it fits a shape and is no database artifact)
-    with its parts, authorship, rank, original-description flags, code, status
-    and link. Subgenus names are rewritten to the bare subgenus; names directly
-    under a subgenus take it as infrageneric epithet, which wins over the
-    first rewrite."""
-    named = name_records(tables, max_rows).withColumns(subgenus_rewrite_columns("rank"))
-    parents = broadcast_if_bounded(subgenus_parents(tables["taxonomic_units"]), max_rows)
-    named = (named.join(parents, named.parent_tsn == parents._parent_tsn, "left")
-             .withColumns(inherited_subgenus_columns()))
-    named = map_name_status(named)
+    """Name: one row per usable name with its parts, authorship, rank,
+    original-description flags, code, status and link."""
+    flags = name_link_summary(tables["reference_links"])
+    named = map_name_status(name_core(tables, max_rows).join(flags, "tsn", "left"))
     return named.select(
         F.col("tsn").alias("ID"),
         "scientificName",
@@ -96,7 +105,7 @@ def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         "infraspecificEpithet",
         F.coalesce(F.col("original"), F.lit(False)).alias("original"),
         "publishedInID",
-        nomenclatural_code("kingdom_id").alias("code"),
+        "code",
         "status",
         record_link("tsn", link_prefix).alias("link"))
 

@@ -16,7 +16,7 @@ from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import filter_accepted_usage
 from taxaflow.operators.lookups import broadcast_if_bounded
 from taxaflow.plans.checklist import (
-    build_distribution, build_name, build_synonym, build_taxon, build_vernacular_name,
+    build_distribution, build_synonym, build_vernacular_name, name_core, taxon_core,
 )
 
 Tables = Mapping[str, DataFrame]
@@ -33,7 +33,7 @@ def usage_reason_combinations(tables: Tables) -> DataFrame:
 
 def names_per_rank(tables: Tables) -> DataFrame:
     """Name rows per nomenclatural code and rank."""
-    return build_name(tables).groupBy("code", "rank").agg(F.count(F.lit(1)).alias("names"))
+    return name_core(tables).groupBy("code", "rank").agg(F.count(F.lit(1)).alias("names"))
 
 
 def taxa_per_kingdom_rank(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
@@ -136,9 +136,10 @@ def homonym_names(tables: Tables) -> DataFrame:
 def taxon_with_name(tables: Tables) -> DataFrame:
     """Every Taxon row with the scientific name, authorship and rank of its Name
     row (NULL when there is none)."""
-    taxa = build_taxon(tables).select("ID", "parentID", "nameID", "provisional", "extinct")
-    names = build_name(tables).select(F.col("ID").alias("nameID"), "scientificName",
-                                      "authorship", "rank")
+    taxa = taxon_core(tables).select(F.col("tsn").alias("ID"), F.col("parent_tsn").alias("parentID"),
+                                     F.col("tsn").alias("nameID"), "provisional", "extinct")
+    names = name_core(tables).select(F.col("tsn").alias("nameID"), "scientificName",
+                                     "authorship", "rank")
     return taxa.join(names, "nameID", "left").select(
         "ID", "parentID", "provisional", "extinct", "scientificName", "authorship", "rank")
 
@@ -146,7 +147,7 @@ def taxon_with_name(tables: Tables) -> DataFrame:
 def synonym_name_pairs(tables: Tables) -> DataFrame:
     """Every Synonym row with its own and its accepted scientific name."""
     synonyms = build_synonym(tables).select("ID", "taxonID", "nameID")
-    names = build_name(tables).select("ID", "scientificName")
+    names = name_core(tables).select(F.col("tsn").alias("ID"), "scientificName")
     own = names.select(F.col("ID").alias("nameID"), F.col("scientificName").alias("synonym_name"))
     acc = names.select(F.col("ID").alias("taxonID"), F.col("scientificName").alias("accepted_name"))
     return (synonyms.join(own, "nameID", "left").join(acc, "taxonID", "left")

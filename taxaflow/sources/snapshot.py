@@ -30,20 +30,27 @@ DUMP_OPTIONS = {
 _LENIENT_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 
-def _typed(column: str, sql_type: str, from_text: bool) -> Column:
-    c = F.col(f"`{column}`")
-    if from_text:
-        c = unescape_text(c)
+def _typed_text(column: str, sql_type: str) -> Column:
+    """One text-dump column, unescaped and cast to its declared type."""
+    text = unescape_text(F.col(f"`{column}`"))
+    if sql_type in _LENIENT_TYPES:
         # Zero or partial dates such as 1901-00-00 read as NULL.
-        if sql_type in _LENIENT_TYPES:
-            return c.try_cast(sql_type).alias(column)
-    return c.cast(sql_type).alias(column)
+        return text.try_cast(sql_type).alias(column)
+    return text.cast(sql_type).alias(column)
 
 
 def typed_columns(table: str, fmt: str = "parquet") -> list[Column]:
-    """Select list that reads ``table``'s declared columns by name and type."""
-    from_text = fmt != "parquet"
-    return [_typed(name, sql_type, from_text) for name, sql_type in source_columns(table)]
+    """Select list that reads ``table``'s declared columns by name and type;
+    text dumps are unescaped first."""
+    columns = source_columns(table)
+    if fmt == "parquet":
+        return [F.col(f"`{name}`").cast(sql_type).alias(name) for name, sql_type in columns]
+    return [_typed_text(name, sql_type) for name, sql_type in columns]
+
+
+def parquet_casts(table: str) -> list[str]:
+    """The Parquet select list as SQL, parsed in one call."""
+    return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in source_columns(table)]
 
 
 def _read_dump(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -82,7 +89,10 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     ``fmt`` is ``parquet`` or ``dump`` (tab-separated text, see DUMP_OPTIONS;
     ``options`` override them, e.g. ``encoding="windows-1252"``).
     """
-    return raw_reader(spark, path, fmt, **options).select(typed_columns(table, fmt))
+    raw = raw_reader(spark, path, fmt, **options)
+    if fmt == "parquet":
+        return raw.selectExpr(*parquet_casts(table))
+    return raw.select(typed_columns(table, fmt))
 
 
 class Snapshot(Mapping):
