@@ -396,3 +396,8 @@ def export_vernacular_name_tsv(spark: SparkSession, root: str,
     """Export the VernacularName table as tab-delimited text; its lines."""
     return _export(spark, checklist.build_vernacular_name(load_snapshot(spark, root)), out,
                    "vernacular-tsv")
+
+
+def unmapped_status_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Name combinations of kingdom, usage and reason that no status rule covers."""
+    return reports.unmapped_status_combinations(load_snapshot(spark, root))

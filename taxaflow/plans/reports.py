@@ -15,6 +15,7 @@ from taxaflow import rules
 from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import filter_accepted_usage
 from taxaflow.operators.lookups import broadcast_if_bounded
+from taxaflow.operators.names import map_name_status
 from taxaflow.plans.checklist import (
     build_distribution, build_synonym, build_vernacular_name, name_core, taxon_core,
 )
@@ -190,3 +191,15 @@ def children_counts(tables: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("children"))
     return nodes.select("tsn").join(counts, "tsn", "left").select(
         "tsn", F.coalesce("children", F.lit(0)).alias("children"))
+
+
+def unmapped_status_combinations(tables: Tables) -> DataFrame:
+    """(kingdom, loose usage, loose reason) combinations of Name rows that no
+    status rule covers, with the number of names left without a status: the
+    work list for maintaining the rules."""
+    names = name_core(tables).select("kingdom_id", "name_usage", "unaccept_reason")
+    unmapped = map_name_status(names).filter(F.col("status").isNull())
+    return unmapped.groupBy(
+        "kingdom_id", comparison_key("name_usage").alias("usage_key"),
+        comparison_key("unaccept_reason").alias("reason_key")).agg(
+        F.count(F.lit(1)).alias("names"))

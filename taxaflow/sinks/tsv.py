@@ -80,7 +80,7 @@ def export_tsv(df: DataFrame, path: str, single_file: bool = False) -> str:
     writer task. An earlier export at ``path`` is replaced.
     """
     spark = df.sparkSession
-    header = spark.createDataFrame([(header_line(df),)], "line STRING")
+    header = spark.range(0, 1, 1, numPartitions=1).select(F.lit(header_line(df)).alias("line"))
     lines = header.union(tsv_lines(df))
     if single_file:
         lines = lines.coalesce(1)

@@ -36,6 +36,8 @@ def test_reference_tsv_bytes(spark):
     text = text_of_folder(out)
     lines = text.split("\n")
     assert lines[0] == "ID\tcitation\tauthor\ttitle\tyear\tsource\tdetails\tremarks"
+    first_file = sorted(glob.glob(os.path.join(out, "part-*")))[0]
+    assert open(first_file, encoding="utf-8").readline().startswith("ID\tcitation")
     assert text.endswith("\n")
     assert sorted(lines[1:-1]) == sorted([
         "9\tNULL\tRoe\tA\\tB\t1900\tJournal\tNULL\tx\\ny",
