@@ -41,25 +41,52 @@ def agg_reference_ids(links: DataFrame) -> DataFrame:
         _ordered_join("CAST(documentation_id AS STRING)", "documentation_id").alias("referenceID"))
 
 
+def _with_experts(links: DataFrame, experts: DataFrame, max_rows: int,
+                  keep_unmatched: bool) -> DataFrame:
+    """Links with ``_kind`` (loose prefix) and ``expert``. Only EXP rows take part
+    in the expert join, so publication links, some cited from everywhere, are
+    never shuffled by document id; ``keep_unmatched`` keeps EXP links to unknown
+    experts (with a NULL expert)."""
+    keyed = links.withColumn("_kind", comparison_key("doc_id_prefix"))
+    lookup = expert_lookup(experts, max_rows)
+    exp = keyed.filter(F.col("_kind") == "exp")
+    joined = exp.join(lookup, exp.documentation_id == lookup.expert_id,
+                      "left" if keep_unmatched else "inner").drop("expert_id")
+    others = keyed.filter(F.col("_kind").isNull() | (F.col("_kind") != "exp")).withColumn(
+        "expert", F.lit(None).cast("string"))
+    return joined.unionByName(others)
+
+
+_SCRUTINIZER = ("CASE WHEN _kind = 'exp' THEN expert END", "documentation_id")
+_REFERENCE_IDS = ("CASE WHEN _kind = 'pub' THEN CAST(documentation_id AS STRING) END",
+                  "documentation_id")
+
+
 def taxon_link_summary(links: DataFrame, experts: DataFrame,
                        max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``scrutinizer`` and ``referenceID`` per name in a single pass over the links.
-
-    Expert and publication links are resolved together (the expert lookup only
-    matches EXP rows) and both lists come out of one grouping on ``tsn``.
-    """
-    keyed = (links.select("tsn", "documentation_id",
-                          comparison_key("doc_id_prefix").alias("_kind"))
-             .filter(F.col("_kind").isin("exp", "pub")))
-    lookup = expert_lookup(experts, max_rows)
-    joined = keyed.join(lookup, (keyed._kind == "exp") & (keyed.documentation_id == lookup.expert_id),
-                        "left")
-    useful = joined.filter((F.col("_kind") == "pub") | F.col("expert_id").isNotNull())
-    return useful.groupBy("tsn").agg(
-        _ordered_join("CASE WHEN _kind = 'exp' THEN expert END", "documentation_id")
-        .alias("scrutinizer"),
-        _ordered_join("CASE WHEN _kind = 'pub' THEN CAST(documentation_id AS STRING) END",
-                      "documentation_id").alias("referenceID"))
+    """``scrutinizer`` and ``referenceID`` per name in a single grouping over the
+    expert and publication links."""
+    useful = links.select("tsn", "doc_id_prefix", "documentation_id").filter(
+        comparison_key("doc_id_prefix").isin("exp", "pub"))
+    rows = _with_experts(useful, experts, max_rows, keep_unmatched=False)
+    return rows.groupBy("tsn").agg(_ordered_join(*_SCRUTINIZER).alias("scrutinizer"),
+                                   _ordered_join(*_REFERENCE_IDS).alias("referenceID"))
+
+
+def link_summary(links: DataFrame, experts: DataFrame,
+                 max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Everything the checklist needs from the links, per name, in one pass:
+    ``scrutinizer``, ``referenceID``, ``original`` and ``publishedInID``. The
+    conversion job computes it once for both the Taxon and the Name table."""
+    rows = _with_experts(links.select("tsn", "doc_id_prefix", "documentation_id",
+                                      "original_desc_ind"), experts, max_rows,
+                         keep_unmatched=True)
+    flagged_pub = (F.col("_kind") == "pub") & loosely_equals("original_desc_ind", "Y")
+    return rows.groupBy("tsn").agg(
+        _ordered_join(*_SCRUTINIZER).alias("scrutinizer"),
+        _ordered_join(*_REFERENCE_IDS).alias("referenceID"),
+        F.min(_first_link_key()).getField("is_original").alias("original"),
+        F.min(F.when(flagged_pub, F.col("documentation_id"))).alias("publishedInID"))
 
 
 def _first_link_key() -> Column:

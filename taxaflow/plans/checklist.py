@@ -46,11 +46,15 @@ def taxon_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> Data
 
 
 def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
-                max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = rules.BROADCAST_MAX_ROWS,
+                summary: DataFrame | None = None) -> DataFrame:
     """Taxon: one row per tree node with its tree parent, whether its placement is
     provisional, its reviewers and cited publications, its unit's update date,
-    whether it is on the extinct list, and its record link."""
-    summary = taxon_link_summary(tables["reference_links"], tables["experts"], max_rows)
+    whether it is on the extinct list, and its record link. ``summary`` is a
+    precomputed :func:`link_summary` to reuse."""
+    if summary is None:
+        summary = taxon_link_summary(tables["reference_links"], tables["experts"], max_rows)
+    summary = summary.select("tsn", "scrutinizer", "referenceID")
     taxa = taxon_core(tables, max_rows).join(summary, "tsn", "left")
     return taxa.select(
         F.col("tsn").alias("ID"),
@@ -88,10 +92,13 @@ def name_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataF
 
 
 def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
-               max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = rules.BROADCAST_MAX_ROWS,
+               summary: DataFrame | None = None) -> DataFrame:
     """Name: one row per usable name with its parts, authorship, rank,
-    original-description flags, code, status and link."""
-    flags = name_link_summary(tables["reference_links"])
+    original-description flags, code, status and link. ``summary`` is a
+    precomputed :func:`link_summary` to reuse."""
+    flags = summary if summary is not None else name_link_summary(tables["reference_links"])
+    flags = flags.select("tsn", "original", "publishedInID")
     named = map_name_status(name_core(tables, max_rows).join(flags, "tsn", "left"))
     return named.select(
         F.col("tsn").alias("ID"),

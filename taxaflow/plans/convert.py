@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taxaflow import rules
 from taxaflow.operators.checks import key_violations
+from taxaflow.operators.links import link_summary
+from taxaflow.session import shared_dir
 from taxaflow.plans.checklist import BUILDERS
 from taxaflow.sinks.tables import materialize_table
 from taxaflow.sinks.tsv import export_tsv
@@ -26,19 +29,34 @@ def convert_checklist(tables: Tables, out: str, export: bool = True, single_file
     extinct-list ids are written to ``out/key_violations`` and do not stop the
     run. Every output is replaced, so a rerun after a stop is safe.
 
+    The per-name link summary feeds both Taxon and Name; it is computed once
+    and checkpointed to the shared checkpoint folder, so the largest source
+    table is scanned and shuffled once.
+
     Returns one (table, rows) row per table, counted from the written Parquet.
     """
     out = out.rstrip("/")
     some = next(iter(tables.values()))
     spark: SparkSession = some.sparkSession
     materialize_table(key_violations(tables["extinct"], ["tsn"]), f"{out}/{KEY_REPORT}")
-    counts = []
-    for name, builder in BUILDERS.items():
-        built = builder(tables, link_prefix) if name in ("Taxon", "Name") else builder(tables)
+    shared_dir(spark)
+    summary = link_summary(tables["reference_links"], tables["experts"]).checkpoint(eager=True)
+
+    def write_one(name: str) -> DataFrame:
+        builder = BUILDERS[name]
+        if name in ("Taxon", "Name"):
+            built = builder(tables, link_prefix, summary=summary)
+        else:
+            built = builder(tables)
         path = materialize_table(built, f"{out}/{name}")
         written = spark.read.parquet(path)
         if export:
             export_tsv(written, f"{out}/tsv/{name}", single_file)
-        counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table"), "rows"))
+        return (written.groupBy().agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("table"), "rows"))
+
+    # The six tables are independent jobs; submitting them together lets the
+    # scheduler overlap their stages instead of leaving cores idle between them.
+    with ThreadPoolExecutor(max_workers=len(BUILDERS)) as pool:
+        counts = list(pool.map(write_one, BUILDERS))
     return reduce(DataFrame.unionByName, counts)
