@@ -9,11 +9,15 @@ from taxaflow.functions.text import loosely_equals, normalize_rank
 
 
 def broadcast_if_bounded(lookup: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it provably holds at most ``max_rows``
-    rows, else unchanged so the join shuffles (and adaptive execution may still
-    broadcast it from runtime sizes). The check reads at most ``max_rows + 1``
-    rows, not the whole table."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows,
+    else unchanged so the join shuffles (and adaptive execution may still
+    broadcast it from runtime sizes, or split skewed partitions).
+
+    The check is an exact count: each partition counts its rows and only one
+    number per partition moves, over a scan of just the columns the lookup
+    needs. (A limit-based check would ship up to ``max_rows`` rows from every
+    partition to one task.)"""
+    if lookup.count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
 
