@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, functions as F
 
 from taxaflow import rules
+from taxaflow.schemas import output_columns
 from taxaflow.functions.names import flag_provisional, nomenclatural_code, publication_year
 from taxaflow.functions.names import record_link, synonym_id
 from taxaflow.operators.filters import (
@@ -30,8 +31,23 @@ from taxaflow.operators.vernaculars import distinct_vernaculars
 
 Tables = Mapping[str, DataFrame]
 
-def _null_text() -> F.Column:
-    return F.lit(None).cast("string")
+def project_to_schema(df: DataFrame, table: str,
+                      mapping: Mapping[str, F.Column | str]) -> DataFrame:
+    """``df`` shaped as checklist table ``table``: its columns in their published
+    order and declared types, each taken from ``mapping`` (a source column name or
+    an expression); columns the mapping leaves out are typed NULL placeholders.
+    Helper columns of ``df`` are dropped."""
+    columns = output_columns(table)
+    unknown = set(mapping) - {name for name, _ in columns}
+    if unknown:
+        raise ValueError(f"{table} has no columns {sorted(unknown)}")
+    selected = []
+    for name, sql_type in columns:
+        source = mapping.get(name)
+        value = F.lit(None) if source is None else (
+            F.col(source) if isinstance(source, str) else source)
+        selected.append(value.cast(sql_type).alias(name))
+    return df.select(selected)
 
 
 def taxon_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
@@ -56,17 +72,11 @@ def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         summary = taxon_link_summary(tables["reference_links"], tables["experts"], max_rows)
     summary = summary.select("tsn", "scrutinizer", "referenceID")
     taxa = taxon_core(tables, max_rows).join(summary, "tsn", "left")
-    return taxa.select(
-        F.col("tsn").alias("ID"),
-        F.col("parent_tsn").alias("parentID"),
-        F.col("tsn").alias("nameID"),
-        F.col("provisional"),
-        F.col("scrutinizer"),
-        F.col("update_date").alias("scrutinizerDate"),
-        F.col("referenceID"),
-        F.col("extinct"),
-        record_link("tsn", link_prefix).alias("link"),
-        _null_text().alias("remarks"))
+    return project_to_schema(taxa, "Taxon", {
+        "ID": "tsn", "parentID": "parent_tsn", "nameID": "tsn", "provisional": "provisional",
+        "scrutinizer": "scrutinizer", "scrutinizerDate": "update_date",
+        "referenceID": "referenceID", "extinct": "extinct",
+        "link": record_link("tsn", link_prefix)})
 
 
 def name_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
@@ -100,21 +110,14 @@ def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
     flags = summary if summary is not None else name_link_summary(tables["reference_links"])
     flags = flags.select("tsn", "original", "publishedInID")
     named = map_name_status(name_core(tables, max_rows).join(flags, "tsn", "left"))
-    return named.select(
-        F.col("tsn").alias("ID"),
-        "scientificName",
-        "authorship",
-        "rank",
-        "uninomial",
-        "genus",
-        "infragenericEpithet",
-        "specificEpithet",
-        "infraspecificEpithet",
-        F.coalesce(F.col("original"), F.lit(False)).alias("original"),
-        "publishedInID",
-        "code",
-        "status",
-        record_link("tsn", link_prefix).alias("link"))
+    return project_to_schema(named, "Name", {
+        "ID": "tsn", "scientificName": "scientificName", "authorship": "authorship",
+        "rank": "rank", "uninomial": "uninomial", "genus": "genus",
+        "infragenericEpithet": "infragenericEpithet", "specificEpithet": "specificEpithet",
+        "infraspecificEpithet": "infraspecificEpithet",
+        "original": F.coalesce(F.col("original"), F.lit(False)),
+        "publishedInID": "publishedInID", "code": "code", "status": "status",
+        "link": record_link("tsn", link_prefix)})
 
 
 def build_synonym(tables: Tables) -> DataFrame:
@@ -122,11 +125,9 @@ def build_synonym(tables: Tables) -> DataFrame:
     non-artifact reason; the accepted id is not checked."""
     usable = filter_synonym_reasons(tables["taxonomic_units"].select("tsn", "unaccept_reason"))
     links = restrict_to_units(tables["synonym_links"].select("tsn", "tsn_accepted"), usable)
-    return links.select(
-        synonym_id("tsn_accepted", "tsn").alias("ID"),
-        F.col("tsn_accepted").alias("taxonID"),
-        F.col("tsn").alias("nameID"),
-        F.lit("synonym").alias("status"))
+    return project_to_schema(links, "Synonym", {
+        "ID": synonym_id("tsn_accepted", "tsn"), "taxonID": "tsn_accepted", "nameID": "tsn",
+        "status": F.lit("synonym")})
 
 
 def accepted_units(tables: Tables) -> DataFrame:
@@ -140,12 +141,8 @@ def build_distribution(tables: Tables,
     areas = exclude_ids(tables["geographic_div"].select("tsn", "geographic_value"),
                         excluded_ids)
     kept = restrict_to_units(areas, accepted_units(tables))
-    return kept.select(
-        F.col("tsn").alias("taxonID"),
-        F.col("geographic_value").alias("area"),
-        F.lit("text").alias("gazetteer"),
-        _null_text().alias("status"),
-        _null_text().alias("referenceID"))
+    return project_to_schema(kept, "Distribution", {
+        "taxonID": "tsn", "area": "geographic_value", "gazetteer": F.lit("text")})
 
 
 def build_vernacular_name(tables: Tables) -> DataFrame:
@@ -153,28 +150,16 @@ def build_vernacular_name(tables: Tables) -> DataFrame:
     differ only in case or trailing spaces collapsed to the smallest one."""
     names = tables["vernaculars"].select("tsn", "vernacular_name", "language")
     kept = distinct_vernaculars(restrict_to_units(names, accepted_units(tables)))
-    return kept.select(
-        F.col("tsn").alias("taxonID"),
-        F.col("vernacular_name").alias("name"),
-        _null_text().alias("transliteration"),
-        F.col("language"),
-        _null_text().alias("country"),
-        _null_text().alias("area"),
-        _null_text().alias("sex"),
-        _null_text().alias("referenceID"))
+    return project_to_schema(kept, "VernacularName", {
+        "taxonID": "tsn", "name": "vernacular_name", "language": "language"})
 
 
 def build_reference(tables: Tables) -> DataFrame:
     """Reference: every publication, cited or not, with its publication year."""
-    return tables["publications"].select(
-        F.col("publication_id").alias("ID"),
-        _null_text().alias("citation"),
-        F.col("reference_author").alias("author"),
-        F.col("title"),
-        publication_year("actual_pub_date").alias("year"),
-        F.col("publication_name").alias("source"),
-        _null_text().alias("details"),
-        F.col("pub_comment").alias("remarks"))
+    return project_to_schema(tables["publications"], "Reference", {
+        "ID": "publication_id", "author": "reference_author", "title": "title",
+        "year": publication_year("actual_pub_date"), "source": "publication_name",
+        "remarks": "pub_comment"})
 
 
 BUILDERS = {
