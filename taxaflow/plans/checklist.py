@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, functions as F
 
 from taxaflow import rules
-from taxaflow.schemas import output_columns
-from taxaflow.functions.names import flag_provisional, nomenclatural_code, publication_year
-from taxaflow.functions.names import record_link, synonym_id
+from taxaflow.functions.names import (
+    flag_provisional, nomenclatural_code, publication_year, record_link, synonym_id,
+)
 from taxaflow.operators.filters import (
     drop_artifact_names, exclude_ids, filter_accepted_usage, filter_synonym_reasons,
     restrict_to_units,
@@ -28,9 +28,11 @@ from taxaflow.operators.names import (
     subgenus_rewrite_columns,
 )
 from taxaflow.operators.vernaculars import distinct_vernaculars
+from taxaflow.schemas import output_columns
 
 Tables = Mapping[str, DataFrame]
 
+
 def project_to_schema(df: DataFrame, table: str,
                       mapping: Mapping[str, F.Column | str]) -> DataFrame:
     """``df`` shaped as checklist table ``table``: its columns in their published

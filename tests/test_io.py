@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from taxaflow.operators.checks import key_violations
 from taxaflow.plans import checklist
