@@ -401,3 +401,8 @@ def export_vernacular_name_tsv(spark: SparkSession, root: str,
 def unmapped_status_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Name combinations of kingdom, usage and reason that no status rule covers."""
     return reports.unmapped_status_combinations(load_snapshot(spark, root))
+
+
+def unlinked_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Unaccepted, non-artifact names with a reason but no synonym link."""
+    return quality.unlinked_synonyms(load_snapshot(spark, root))

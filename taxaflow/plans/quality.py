@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, functions as F
 from taxaflow import rules
 from taxaflow.functions.names import route_name_shape
 from taxaflow.functions.text import comparison_key
-from taxaflow.operators.filters import is_accepted, is_artifact, filter_accepted_usage
+from taxaflow.operators.filters import (
+    filter_accepted_usage, filter_synonym_reasons, is_accepted, is_artifact,
+)
 from taxaflow.operators.lookups import broadcast_if_bounded, distinct_keys
 from taxaflow.plans.checklist import build_synonym
 
@@ -150,3 +152,13 @@ def vernacular_case_variants(tables: Tables) -> DataFrame:
                           comparison_key("language").alias("language_key"))
     counted = keyed.agg(F.count(F.lit(1)).alias("spellings"))
     return counted.filter(F.col("spellings") > 1)
+
+
+def unlinked_synonyms(tables: Tables) -> DataFrame:
+    """Names that the Synonym table should carry but cannot: not accepted, with
+    a stated reason that is no database artifact, yet without any synonym link.
+    They appear in Name with no accepted name to point to."""
+    units = tables["taxonomic_units"].select("tsn", "kingdom_id", "name_usage", "unaccept_reason")
+    candidates = filter_synonym_reasons(units).filter(
+        ~F.coalesce(is_accepted("name_usage"), F.lit(False)))
+    return candidates.join(tables["synonym_links"].select("tsn"), "tsn", "left_anti")
