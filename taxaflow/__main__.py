@@ -3,10 +3,12 @@
     convert SNAPSHOT OUT [--format parquet|dump] [--single-file] [--no-export]
     report NAME SNAPSHOT OUT
     watch LANDING OUT CHECKPOINT
+    changes OLD_SNAPSHOT NEW_SNAPSHOT OUT
 
 ``convert`` builds the six checklist tables of one snapshot and prints their
 row counts; ``report`` writes any job of :mod:`taxaflow.jobs` as Parquet;
-``watch`` converts every release folder that has not been converted yet.
+``watch`` converts every release folder that has not been converted yet;
+``changes`` writes the names added, removed or changed between two releases.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from taxaflow import jobs
 from taxaflow.plans.convert import convert_checklist
+from taxaflow.plans.releases import release_changes
 from taxaflow.session import RECOMMENDED_CONF
 from taxaflow.sources.snapshot import load_snapshot
 from taxaflow.streaming.releases import convert_new_releases
@@ -47,6 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     watch.add_argument("landing")
     watch.add_argument("out")
     watch.add_argument("checkpoint")
+    changes = commands.add_parser("changes", help="compare two releases name by name")
+    changes.add_argument("old")
+    changes.add_argument("new")
+    changes.add_argument("out")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -61,6 +68,10 @@ def main(argv: list[str] | None = None) -> None:
         if job is None or args.name.startswith("_"):
             parser.error(f"unknown report {args.name!r}")
         job(spark, args.snapshot).write.mode("overwrite").parquet(args.out)
+    elif args.command == "changes":
+        old = load_snapshot(spark, args.old)["taxonomic_units"]
+        new = load_snapshot(spark, args.new)["taxonomic_units"]
+        release_changes(old, new).write.mode("overwrite").parquet(args.out)
     else:
         convert_new_releases(spark, args.landing, args.out, args.checkpoint).awaitTermination()
 
