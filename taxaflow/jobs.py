@@ -406,3 +406,8 @@ def unmapped_status_combinations(spark: SparkSession, root: str) -> DataFrame:
 def unlinked_synonyms(spark: SparkSession, root: str) -> DataFrame:
     """Unaccepted, non-artifact names with a reason but no synonym link."""
     return quality.unlinked_synonyms(load_snapshot(spark, root))
+
+
+def checklist_reference_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """References inside the checklist tables that point at missing rows."""
+    return quality.checklist_reference_integrity(load_snapshot(spark, root))

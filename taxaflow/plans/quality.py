@@ -5,17 +5,20 @@ empty result means the snapshot passes it."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
 from taxaflow import rules
 from taxaflow.functions.names import route_name_shape
-from taxaflow.functions.text import comparison_key
+from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import (
     filter_accepted_usage, filter_synonym_reasons, is_accepted, is_artifact,
 )
 from taxaflow.operators.lookups import broadcast_if_bounded, distinct_keys
-from taxaflow.plans.checklist import build_synonym
+from taxaflow.plans.checklist import (
+    build_distribution, build_name, build_synonym, build_vernacular_name, name_core,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -162,3 +165,50 @@ def unlinked_synonyms(tables: Tables) -> DataFrame:
     candidates = filter_synonym_reasons(units).filter(
         ~F.coalesce(is_accepted("name_usage"), F.lit(False)))
     return candidates.join(tables["synonym_links"].select("tsn"), "tsn", "left_anti")
+
+
+def checklist_reference_integrity(tables: Tables) -> DataFrame:
+    """References inside the checklist tables that point at no row of the
+    table they name, one row per (table, field, row ID, missing id): a Taxon's
+    parent (0 and NULL mean none), name and cited publications, a Name's original
+    publication, a Synonym's taxon and name, and the taxon of Distribution and
+    VernacularName rows. Every check is an anti join on the referenced key."""
+    taxon_ids = tables["hierarchy"].select(F.col("tsn").alias("_id"))
+    name_ids = name_core(tables).select(F.col("tsn").alias("_id"))
+    reference_ids = tables["publications"].select(F.col("publication_id").alias("_id"))
+
+    def dangling(rows: DataFrame, table: str, field: str, ids: DataFrame) -> DataFrame:
+        missing = rows.join(ids, rows._ref == ids._id, "left_anti")
+        return missing.select(F.lit(table).alias("table"), F.lit(field).alias("field"),
+                              F.col("_row").cast("string").alias("ID"),
+                              F.col("_ref").alias("missing_id"))
+
+    nodes = tables["hierarchy"].select(F.col("tsn").alias("_row"), "parent_tsn")
+    parents = nodes.filter(F.col("parent_tsn").isNotNull() & (F.col("parent_tsn") != 0)).select(
+        "_row", F.col("parent_tsn").alias("_ref"))
+    names = nodes.select("_row", F.col("_row").alias("_ref"))
+    # A Taxon's referenceID lists the ids of its PUB links, so read them from the
+    # links directly rather than splitting the joined text.
+    cited = (tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB"))
+             .select(F.col("tsn").alias("_row"), F.col("documentation_id").alias("_ref"))
+             .join(tables["hierarchy"].select(F.col("tsn").alias("_row")), "_row", "left_semi"))
+    published = build_name(tables).filter(F.col("publishedInID").isNotNull()).select(
+        F.col("ID").alias("_row"), F.col("publishedInID").alias("_ref"))
+    synonyms = build_synonym(tables)
+    syn_taxa = synonyms.select(F.col("ID").alias("_row"), F.col("taxonID").alias("_ref"))
+    syn_names = synonyms.select(F.col("ID").alias("_row"), F.col("nameID").alias("_ref"))
+    areas = build_distribution(tables).select(F.col("taxonID").alias("_row"),
+                                              F.col("taxonID").alias("_ref")).distinct()
+    common = build_vernacular_name(tables).select(F.col("taxonID").alias("_row"),
+                                                  F.col("taxonID").alias("_ref")).distinct()
+    parts = [
+        dangling(parents, "Taxon", "parentID", taxon_ids),
+        dangling(names, "Taxon", "nameID", name_ids),
+        dangling(cited.distinct(), "Taxon", "referenceID", reference_ids),
+        dangling(published, "Name", "publishedInID", reference_ids),
+        dangling(syn_taxa, "Synonym", "taxonID", taxon_ids),
+        dangling(syn_names, "Synonym", "nameID", name_ids),
+        dangling(areas, "Distribution", "taxonID", taxon_ids),
+        dangling(common, "VernacularName", "taxonID", taxon_ids),
+    ]
+    return reduce(DataFrame.unionByName, parts)
