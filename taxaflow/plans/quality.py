@@ -17,7 +17,7 @@ from taxaflow.operators.filters import (
 )
 from taxaflow.operators.lookups import broadcast_if_bounded, distinct_keys
 from taxaflow.plans.checklist import (
-    build_distribution, build_name, build_synonym, build_vernacular_name, name_core,
+    build_distribution, build_synonym, build_vernacular_name, name_core,
 )
 
 Tables = Mapping[str, DataFrame]
@@ -174,7 +174,8 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
     publication, a Synonym's taxon and name, and the taxon of Distribution and
     VernacularName rows. Every check is an anti join on the referenced key."""
     taxon_ids = tables["hierarchy"].select(F.col("tsn").alias("_id"))
-    name_ids = name_core(tables).select(F.col("tsn").alias("_id"))
+    name_rows = name_core(tables).select("tsn")
+    name_ids = name_rows.select(F.col("tsn").alias("_id"))
     reference_ids = tables["publications"].select(F.col("publication_id").alias("_id"))
 
     def dangling(rows: DataFrame, table: str, field: str, ids: DataFrame) -> DataFrame:
@@ -192,8 +193,12 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
     cited = (tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB"))
              .select(F.col("tsn").alias("_row"), F.col("documentation_id").alias("_ref"))
              .join(tables["hierarchy"].select(F.col("tsn").alias("_row")), "_row", "left_semi"))
-    published = build_name(tables).filter(F.col("publishedInID").isNotNull()).select(
-        F.col("ID").alias("_row"), F.col("publishedInID").alias("_ref"))
+    # A Name's publishedInID: the smallest PUB id flagged Y among its links.
+    flagged = tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB")
+                                               & loosely_equals("original_desc_ind", "Y"))
+    published = (flagged.groupBy("tsn").agg(F.min("documentation_id").alias("_ref"))
+                 .join(name_rows, "tsn", "left_semi")
+                 .select(F.col("tsn").alias("_row"), "_ref"))
     synonyms = build_synonym(tables)
     syn_taxa = synonyms.select(F.col("ID").alias("_row"), F.col("taxonID").alias("_ref"))
     syn_names = synonyms.select(F.col("ID").alias("_row"), F.col("nameID").alias("_ref"))
