@@ -97,8 +97,12 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
     active = state.filter(F.col("nxt").isNotNull()).count()
     span = 1
     while active:
-        state = _checkpoint(_double(state, combine, count_below))
-        span *= 2
+        # Two doubling steps per checkpoint: lineage stays two joins deep and the
+        # walk needs half the checkpoints. If no walk finished over both steps,
+        # none finished in either, so every unfinished walk is cyclic.
+        doubled = _double(_double(state, combine, count_below), combine, count_below)
+        state = _checkpoint(doubled)
+        span *= 4
         still = state.filter(F.col("nxt").isNotNull()).count()
         if still == active:
             break
@@ -178,8 +182,8 @@ def descendant_counts(hierarchy: DataFrame) -> DataFrame:
     """``tsn`` and ``descendants``: the other nodes whose walk reaches it after
     one or more moves. A node on a cycle has as descendants every other node
     whose walk runs into that cycle (the cycle's basin, itself excluded)."""
-    walked = _checkpoint(walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
-                              cover_cycles=True, count_below=True))
+    walked = walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
+                  cover_cycles=True, count_below=True)
     cycles = _cycles_of(walked)
     basins = cycles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("_basin"))
     cycle_counts = (cycles.filter("on_cycle").join(basins, "cycle_id", "inner")
