@@ -28,6 +28,6 @@ def read_with_release_date(spark: SparkSession, path: str, table: str, fmt: str
                            column: str = "release_date", **options: str) -> DataFrame:
     """A source table read from ``path`` (globs allowed, e.g. one folder per
     release) with each row stamped by the release date of its folder."""
-    raw = raw_reader(spark, path, fmt, **options)
+    raw = raw_reader(spark, path, fmt, table, **options)
     stamp = release_date_from_path(F.col("_metadata.file_path"), prefix).alias(column)
     return raw.select(*typed_columns(table, fmt), stamp)

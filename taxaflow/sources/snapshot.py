@@ -53,32 +53,42 @@ def parquet_casts(table: str) -> list[str]:
     return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in source_columns(table)]
 
 
-def _read_dump(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def _read_dump(spark: SparkSession, path: str, table: str | None = None,
+               **options: str) -> DataFrame:
     """Untyped, still-escaped text columns of a dump, NULL tokens resolved.
 
     Lines are read whole (NUL cannot occur in a line, so it serves as the
     reader's separator) and split on the field separator here: a generic CSV
-    reader would turn empty fields into NULL.
+    reader would turn empty fields into NULL. With ``header="false"`` (dumps
+    written without a header line) the columns are the table's declared ones,
+    in declared order.
     """
     opts = {**DUMP_OPTIONS, **options}
     sep, null_token = opts["sep"], opts["nullValue"]
+    has_header = str(opts.get("header", "true")).lower() != "false"
     common = {"encoding": opts["encoding"], "lineSep": opts["lineSep"], "quote": "",
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    names = spark.read.options(**common, sep=sep, header="true").csv(path).columns
+    if has_header:
+        names = spark.read.options(**common, sep=sep, header="true").csv(path).columns
+    elif table is not None:
+        names = [name for name, _ in source_columns(table)]
+    else:
+        raise ValueError("a dump without a header needs its table name")
     lines = spark.read.options(**common, sep="\u0000", header="false").csv(path)
     line = F.coalesce(F.col("_c0"), F.lit(""))
     fields = F.split(line, re.escape(sep), -1)
-    body = lines.filter(line != sep.join(names))
+    body = lines.filter(line != sep.join(names)) if has_header else lines
     return body.select([F.when(fields[i] == null_token, None).otherwise(fields[i]).alias(name)
                         for i, name in enumerate(names)])
 
 
-def raw_reader(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+def raw_reader(spark: SparkSession, path: str, fmt: str = "parquet", table: str | None = None,
+               **options: str) -> DataFrame:
     """The untyped file scan behind :func:`read_table`."""
     if fmt == "parquet":
         return spark.read.options(**options).parquet(path)
     if fmt == "dump":
-        return _read_dump(spark, path, **options)
+        return _read_dump(spark, path, table, **options)
     raise ValueError(f"unknown source format {fmt!r}")
 
 
@@ -89,7 +99,7 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     ``fmt`` is ``parquet`` or ``dump`` (tab-separated text, see DUMP_OPTIONS;
     ``options`` override them, e.g. ``encoding="windows-1252"``).
     """
-    raw = raw_reader(spark, path, fmt, **options)
+    raw = raw_reader(spark, path, fmt, table, **options)
     if fmt == "parquet":
         return raw.selectExpr(*parquet_casts(table))
     return raw.select(typed_columns(table, fmt))

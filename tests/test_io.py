@@ -149,3 +149,14 @@ def test_convert_checklist_rerun_replaces_outputs(spark):
     assert [tuple(r) for r in report.collect()] == [(None, 1)]
     assert set(os.listdir(out)) == {"Taxon", "Name", "Synonym", "Distribution",
                                     "VernacularName", "Reference", "tsv", "key_violations"}
+
+
+def test_headerless_dump_uses_declared_order(spark):
+    folder = os.path.join(fresh_dir(), "hierarchy")
+    os.makedirs(folder)
+    # A made-up dump without a header line, in the declared column order.
+    with open(os.path.join(folder, "part-0.tsv"), "wb") as fh:
+        fh.write("1\t0\n2\t1\n3\t\\N\n".encode("latin-1"))
+    got = sorted(tuple(r) for r in
+                 read_table(spark, folder, "hierarchy", "dump", header="false").collect())
+    assert got == [(1, 0), (2, 1), (3, None)]
