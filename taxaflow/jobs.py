@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxaflow import functions as F
+from taxaflow import functions as tf
 from taxaflow.operators import checks, filters, lookups
 from taxaflow.operators import links as links_ops
 from taxaflow.operators import names as names_ops
 from taxaflow.operators import vernaculars as vernacular_ops
-from taxaflow.plans import checklist, quality, reports
+from taxaflow.plans import checklist, convert, quality, reports
 from taxaflow.plans import tree as tree_reports
-from taxaflow.plans import convert
 from taxaflow.session import scratch_path
 from taxaflow.sinks.tsv import export_tsv, read_lines
 from taxaflow.sources.snapshot import load_snapshot
@@ -60,13 +59,13 @@ def _units(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_provisional(spark: SparkSession, root: str) -> DataFrame:
     """Per name: whether its placement under the parent is flagged uncertain."""
-    return _units(spark, root).select("tsn", F.flag_provisional("uncertain_prnt_ind")
+    return _units(spark, root).select("tsn", tf.flag_provisional("uncertain_prnt_ind")
                                       .alias("provisional"))
 
 
 def route_name_shape(spark: SparkSession, root: str) -> DataFrame:
     """Per name: its shape (uninomial, plain, parenthesised) or NULL."""
-    return _units(spark, root).select("tsn", F.route_name_shape("rank_id", "unit_name2")
+    return _units(spark, root).select("tsn", tf.route_name_shape("rank_id", "unit_name2")
                                       .alias("shape"))
 
 
@@ -78,23 +77,23 @@ def split_name_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_parentheses(spark: SparkSession, root: str) -> DataFrame:
     """Per name: its second name part without enclosing parentheses."""
-    return _units(spark, root).select("tsn", F.strip_parentheses("unit_name2").alias("stripped"))
+    return _units(spark, root).select("tsn", tf.strip_parentheses("unit_name2").alias("stripped"))
 
 
 def nomenclatural_code(spark: SparkSession, root: str) -> DataFrame:
     """Per name: the nomenclatural code of its kingdom."""
-    return _units(spark, root).select("tsn", F.nomenclatural_code("kingdom_id").alias("code"))
+    return _units(spark, root).select("tsn", tf.nomenclatural_code("kingdom_id").alias("code"))
 
 
 def record_link(spark: SparkSession, root: str) -> DataFrame:
     """Per name: the address of its record page at the source."""
-    return _units(spark, root).select("tsn", F.record_link("tsn").alias("link"))
+    return _units(spark, root).select("tsn", tf.record_link("tsn").alias("link"))
 
 
 def publication_year(spark: SparkSession, root: str) -> DataFrame:
     """Per publication: the year of its actual publication date."""
     pubs = load_snapshot(spark, root)["publications"]
-    return pubs.select("publication_id", F.publication_year("actual_pub_date").alias("year"))
+    return pubs.select("publication_id", tf.publication_year("actual_pub_date").alias("year"))
 
 
 def drop_artifact_names(spark: SparkSession, root: str) -> DataFrame:
