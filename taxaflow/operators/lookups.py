@@ -8,7 +8,8 @@ from taxaflow import rules
 from taxaflow.functions.text import loosely_equals, normalize_rank
 
 
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_bounded(lookup: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS,
+                         bound_by: DataFrame | None = None) -> DataFrame:
     """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows,
     else unchanged so the join shuffles (and adaptive execution may still
     broadcast it from runtime sizes, or split skewed partitions).
@@ -47,7 +48,8 @@ def join_authorship(units: DataFrame, authors: DataFrame,
 def rank_lookup(rank_types: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
     return broadcast_if_bounded(
         rank_types.select("kingdom_id", "rank_id", normalize_rank("rank_name").alias("rank"))
-        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows)
+        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows,
+        bound_by=rank_types.select("kingdom_id"))
 
 
 def join_rank_name(units: DataFrame, rank_types: DataFrame,
@@ -81,7 +83,8 @@ def flag_extinct(taxa: DataFrame, keys: DataFrame, column: str = "tsn",
     """Adds ``extinct``: true for ids on the key list, however often listed;
     false otherwise. Listed ids that are not taxa are ignored."""
     marks = broadcast_if_bounded(
-        distinct_keys(keys, column).withColumn("_listed", F.lit(True)), max_rows)
+        distinct_keys(keys, column).withColumn("_listed", F.lit(True)), max_rows,
+        bound_by=keys.select(column))
     return (taxa.join(marks, column, "left")
             .withColumn("extinct", F.coalesce(F.col("_listed"), F.lit(False)))
             .drop("_listed"))

@@ -44,7 +44,8 @@ def taxa_per_kingdom_rank(tables: Tables, max_rows: int = rules.BROADCAST_MAX_RO
     counted = accepted.groupBy("kingdom_id", "rank_id").agg(F.count(F.lit(1)).alias("taxa"))
     ranks = broadcast_if_bounded(
         tables["taxon_unit_types"].select("kingdom_id", "rank_id", "rank_name")
-        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows)
+        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows,
+        bound_by=tables["taxon_unit_types"].select("kingdom_id"))
     return counted.join(ranks, ["kingdom_id", "rank_id"], "left").select(
         "kingdom_id", "rank_id", "rank_name", "taxa")
 
