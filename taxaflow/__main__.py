@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m taxaflow <command> ...`` or ``python -m taxaflow``.
+"""Command line: ``spark-submit --py-files taxaflow.zip taxaflow/__main__.py <command> ...``
+or ``python -m taxaflow <command> ...``.
 
     convert SNAPSHOT OUT [--format parquet|dump] [--single-file] [--no-export]
     report NAME SNAPSHOT OUT

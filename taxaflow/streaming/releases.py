@@ -5,7 +5,9 @@ source tables. A file stream over one marker table notices new release folders;
 its checkpoint records which files were seen, so every release is converted
 once, and a rerun after a failure replays only the unfinished batch, whose
 outputs are overwritten in place. With the default available-now trigger a
-scheduled run converts whatever is new and stops.
+scheduled run converts whatever is new and stops. Releases should land
+atomically (copied elsewhere, then renamed into the landing folder), so that a
+half-copied release is never picked up.
 """
 
 from __future__ import annotations
