@@ -410,3 +410,8 @@ def unlinked_synonyms(spark: SparkSession, root: str) -> DataFrame:
 def checklist_reference_integrity(spark: SparkSession, root: str) -> DataFrame:
     """References inside the checklist tables that point at missing rows."""
     return quality.checklist_reference_integrity(load_snapshot(spark, root))
+
+
+def tree_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree node: every tree-walk result at once, from a single walk."""
+    return tree_reports.tree_summary(load_snapshot(spark, root))

@@ -191,3 +191,29 @@ def descendant_counts(hierarchy: DataFrame) -> DataFrame:
                     .select("tsn", (F.col("_basin") - 1).alias("_cycle_desc")))
     return walked.join(cycle_counts, "tsn", "left").select(
         "tsn", F.coalesce("_cycle_desc", "below").cast("long").alias("descendants"))
+
+
+def tree_summary(hierarchy: DataFrame, ranks: DataFrame,
+                 wanted: tuple[tuple[str, int], ...]) -> DataFrame:
+    """Depth, root, nearest ranked ancestors, descendants and cycle length of
+    every node from a single walk, for jobs that need them together: ``tsn``,
+    ``depth``, ``root_tsn``, ``<name>_tsn`` for each of ``wanted``,
+    ``descendants`` and ``cycle_length`` (NULL off cycles)."""
+    nodes = walk_edges(hierarchy).join(ranks.select("tsn", "rank_id"), "tsn", "left")
+    ranked = {f"{name}_tsn": F.when(F.col("rank_id") == rank_id, F.col("tsn"))
+              for name, rank_id in wanted}
+    initial = {"root": F.col("tsn"), "low": F.col("tsn"), **ranked}
+    combine = {"root": last_value, "low": smallest, **{c: first_value for c in ranked}}
+    walked = walk(nodes, initial, combine, cover_cycles=True, count_below=True)
+    cycles = _cycles_of(walked)
+    basins = cycles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("_basin"))
+    on_cycle = (cycles.filter("on_cycle").join(basins, "cycle_id", "inner")
+                .select("tsn", "cycle_length", (F.col("_basin") - 1).alias("_cycle_desc")))
+    stops = ~F.col("cyclic")
+    return walked.join(on_cycle, "tsn", "left").select(
+        "tsn",
+        F.when(stops, F.col("span") - 1).cast("int").alias("depth"),
+        F.when(stops, F.col("root")).alias("root_tsn"),
+        *ranked,
+        F.coalesce("_cycle_desc", "below").cast("long").alias("descendants"),
+        F.col("cycle_length").cast("int").alias("cycle_length"))

@@ -32,3 +32,9 @@ def descendant_counts(tables: Tables) -> DataFrame:
 def hierarchy_cycles(tables: Tables) -> DataFrame:
     """Tree nodes on a parent cycle, with the cycle's length."""
     return tree.cycle_members(tables["hierarchy"])
+
+
+def tree_summary(tables: Tables, ranks=rules.CLASSIFICATION_RANKS) -> DataFrame:
+    """Per tree node, from one walk: depth, root, nearest kingdom to genus,
+    descendants and the length of the cycle it lies on."""
+    return tree.tree_summary(tables["hierarchy"], tables["taxonomic_units"], ranks)
