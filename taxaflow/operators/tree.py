@@ -172,9 +172,16 @@ def _cycles_of(walked: DataFrame) -> DataFrame:
 
 
 def cycle_members(hierarchy: DataFrame) -> DataFrame:
-    """Nodes on a parent cycle with the cycle's length (1 for a self-parent)."""
-    walked = walk(walk_edges(hierarchy), {"low": F.col("tsn")}, {"low": smallest},
-                  cover_cycles=True)
+    """Nodes on a parent cycle with the cycle's length (1 for a self-parent).
+
+    Only nodes that are some node's parent are walked: a node on a cycle is the
+    parent of its cycle predecessor, and the parent of any node is itself a
+    parent, so the leaves (most names) can be left out without changing any
+    cycle."""
+    edges = walk_edges(hierarchy)
+    parents = edges.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("tsn"))
+    inner = edges.join(parents.distinct(), "tsn", "left_semi")
+    walked = walk(inner, {"low": F.col("tsn")}, {"low": smallest}, cover_cycles=True)
     return (_cycles_of(walked).filter("on_cycle")
             .select("tsn", F.col("cycle_length").cast("int").alias("cycle_length")))
 
