@@ -415,3 +415,8 @@ def checklist_reference_integrity(spark: SparkSession, root: str) -> DataFrame:
 def tree_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tree node: every tree-walk result at once, from a single walk."""
     return tree_reports.tree_summary(load_snapshot(spark, root))
+
+
+def name_authorship_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Names whose author id matches no author row."""
+    return quality.name_authorship_mismatch(load_snapshot(spark, root))

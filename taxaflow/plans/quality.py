@@ -217,3 +217,13 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
         dangling(common, "VernacularName", "taxonID", taxon_ids),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def name_authorship_mismatch(tables: Tables) -> DataFrame:
+    """Names whose author id is set but matches no author row, so their Name
+    authorship is empty: ``tsn``, ``kingdom_id`` and ``taxon_author_id``."""
+    units = tables["taxonomic_units"].select("tsn", "kingdom_id", "taxon_author_id").filter(
+        F.col("taxon_author_id").isNotNull())
+    authors = tables["taxon_authors_lkp"].select("taxon_author_id")
+    return units.join(authors, "taxon_author_id", "left_anti").select(
+        "tsn", "kingdom_id", "taxon_author_id")
