@@ -420,3 +420,8 @@ def tree_summary(spark: SparkSession, root: str) -> DataFrame:
 def name_authorship_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Names whose author id matches no author row."""
     return quality.name_authorship_mismatch(load_snapshot(spark, root))
+
+
+def duplicate_experts(spark: SparkSession, root: str) -> DataFrame:
+    """Experts stored under several ids with the same trimmed, case-free name."""
+    return quality.duplicate_experts(load_snapshot(spark, root))

@@ -227,3 +227,15 @@ def name_authorship_mismatch(tables: Tables) -> DataFrame:
     authors = tables["taxon_authors_lkp"].select("taxon_author_id")
     return units.join(authors, "taxon_author_id", "left_anti").select(
         "tsn", "kingdom_id", "taxon_author_id")
+
+
+def duplicate_experts(tables: Tables) -> DataFrame:
+    """Experts stored under two or more ids whose names agree once spaces are
+    trimmed from both ends and case is ignored, so that their reviews can be
+    merged: ``name_key``, ``experts`` (the number of ids) and ``expert_ids`` in
+    ascending order."""
+    experts = tables["experts"].select("expert_id", F.lower(F.trim("expert")).alias("name_key"))
+    grouped = experts.groupBy("name_key").agg(
+        F.countDistinct("expert_id").alias("experts"),
+        F.array_sort(F.collect_set("expert_id")).alias("expert_ids"))
+    return grouped.filter(F.col("experts") >= 2)
