@@ -102,3 +102,17 @@ def test_publication_year(spark):
     years = df.select(tf.publication_year("d").alias("y"))
     assert [r.y for r in years.collect()] == [1758, None]
     assert years.schema["y"].dataType.simpleString() == "int"
+
+
+def test_duplicate_experts_groups_trimmed_case_free_names(spark):
+    from taxaflow.plans.quality import duplicate_experts
+    from tests.edge_snapshot import make_table
+    # Made-up expert names: one person under three ids, another under one.
+    experts = make_table(spark, "experts", [
+        dict(expert_id=1, expert_id_prefix="EXP", expert="Zed, A."),
+        dict(expert_id=2, expert_id_prefix="EXP", expert=" zed, a. "),
+        dict(expert_id=3, expert_id_prefix="EXP", expert="ZED, A."),
+        dict(expert_id=4, expert_id_prefix="EXP", expert="Roe, B."),
+    ])
+    got = [tuple(r) for r in duplicate_experts({"experts": experts}).collect()]
+    assert got == [("zed, a.", 3, [1, 2, 3])]
