@@ -164,7 +164,8 @@ def _class_counts(neighbours: DataFrame, own: np.ndarray, classes: int) -> list:
             sums = np.bincount(at * 2 * classes + cell, frame["n"].to_numpy(), len(words) * 2 * classes)
             for word, row in zip(words.tolist(), sums.reshape(len(words), -1)):
                 total[word] = total.get(word, 0) + row
-        yield pd.DataFrame({"word": list(total), "sums": [row.tolist() for row in total.values()]})
+        if total:
+            yield pd.DataFrame({"word": list(total), "sums": [row.tolist() for row in total.values()]})
 
     return neighbours.mapInPandas(run, "word int, sums array<double>").collect()
 
