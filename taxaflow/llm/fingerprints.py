@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from taxaflow.llm.components import settle
+from taxaflow.session import scratch_path
 
 #: Both are powers of two, as runs and windows are built by doubling.
 PIECES, WINDOW = 4, 8
@@ -81,7 +82,7 @@ def next_lower(keys: DataFrame, bits: int = 18, levels: int = 3) -> DataFrame:
         after, "group").select("key", F.coalesce("own", "top").alias("next"))
 
 
-def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 10) -> DataFrame:
+def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 12) -> DataFrame:
     """Add `next`, a struct of the columns `kept` of the document with the next lower
     doc_id; the one with the lowest gets that of the highest.
 
@@ -89,16 +90,17 @@ def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 10) -> DataF
     the document that follows it, so texts are moved once. Rows with equal ids follow
     each other. Rows without an id have no next document.
     """
-    docs = docs.withColumns(kept)
     ids = docs.select("doc_id").where("doc_id is not null")
     tops = settle(ids.groupBy(F.shiftright("doc_id", bits).alias("range")).agg(F.max("doc_id").alias("top")))
     highest = tops.agg(F.max("range")).first()[0]
-    follows = settle(next_lower(tops.select(F.col("range").alias("key"))).select(
+    follows = next_lower(tops.select(F.col("range").alias("key"))).select(
         F.col("key").alias("for"), F.coalesce("next", F.lit(highest)).alias("range")
-    ).join(tops, "range").select("for", F.col("top").alias("doc_id")))
-    guests = docs.join(follows, "doc_id").dropDuplicates(["for"]).select(
-        *docs.columns, F.col("for").alias("range"), F.lit(True).alias("guest"))
-    own = docs.select("*", F.shiftright("doc_id", bits).alias("range"), F.lit(False).alias("guest"))
+    ).join(tops, "range").select("for", F.col("top").alias("doc_id"))
+    # As a written table its size is known, so Spark can join it without moving texts.
+    follows.write.parquet(path := scratch_path(docs.sparkSession, "follows"))
+    guests = docs.join(docs.sparkSession.read.parquet(path), "doc_id").dropDuplicates(["for"]).select(
+        *docs.columns, F.col("for").alias("range"), F.lit(True).alias("guest")).withColumns(kept)
+    own = docs.select("*", F.shiftright("doc_id", bits).alias("range"), F.lit(False).alias("guest")).withColumns(kept)
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
     follower = F.when(F.col("doc_id").isNotNull(), F.lead(F.struct(*kept)).over(order))
     return own.unionByName(guests).withColumn("next", follower).where("not guest").drop("range", "guest")
