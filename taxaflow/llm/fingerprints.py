@@ -99,8 +99,10 @@ def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 12) -> DataF
     # As a written table its size is known, so Spark can join it without moving texts.
     follows.write.parquet(path := scratch_path(docs.sparkSession, "follows"))
     guests = docs.join(docs.sparkSession.read.parquet(path), "doc_id").dropDuplicates(["for"]).select(
-        *docs.columns, F.col("for").alias("range"), F.lit(True).alias("guest")).withColumns(kept)
-    own = docs.select("*", F.shiftright("doc_id", bits).alias("range"), F.lit(False).alias("guest")).withColumns(kept)
+        *docs.columns, F.col("for").alias("range"), F.lit(True).alias("guest"))
+    own = docs.select("*", F.shiftright("doc_id", bits).alias("range"), F.lit(False).alias("guest"))
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
     follower = F.when(F.col("doc_id").isNotNull(), F.lead(F.struct(*kept)).over(order))
-    return own.unionByName(guests).withColumn("next", follower).where("not guest").drop("range", "guest")
+    # What is made of a text is made after the texts have moved, so it need not move.
+    placed = own.unionByName(guests).repartition("range").withColumns(kept)
+    return placed.withColumn("next", follower).where("not guest").drop("range", "guest")
