@@ -7,6 +7,7 @@ plain WARC/1.1 files and can be read back and resolved again.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -69,12 +70,13 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
     # The writer adds the last of the two line ends that close a record.
     record = F.concat(headers, F.lit("\r\n\r\n" + _HTTP), payload, F.lit("\r\n\r"))
     pages.select(record.alias("value")).write.option("lineSep", "\n").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        "maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
-def _records(content: memoryview) -> Iterator[tuple[dict, memoryview]]:
+def _records(whole: bytes) -> Iterator[tuple[dict, memoryview]]:
     """Headers, with lower-case names, and block of each record of an archive."""
-    whole, at = content.obj, 0
+    whole = gzip.decompress(whole) if whole.startswith(b"\x1f\x8b") else whole
+    content, at = memoryview(whole), 0
     while at < len(content):
         end = whole.index(b"\r\n\r\n", at)
         lines = whole[at:end].decode("utf-8", "replace").split("\r\n")
@@ -94,7 +96,7 @@ def _parsed(payloads: bool):
         for batch in batches:
             for content in batch.column("content"):
                 rows = {name: [] for name in _FIELDS.names}
-                for headers, block in _records(memoryview(content.as_py())):
+                for headers, block in _records(content.as_py()):
                     revisit = headers["warc-type"] == "revisit"
                     body = bytes(block).partition(b"\r\n\r\n")[2]
                     page = headers.get("page-id")
@@ -112,7 +114,7 @@ def _parsed(payloads: bool):
 def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of the archives below `path`, one row each.
 
-    Digest and size of a response are taken from its payload as read. Without
+    Files may be gzipped or plain. Digest and size of a response are taken from its payload as read. Without
     `payloads`, that column stays null. Each file must be smaller than 2 GB.
     """
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
