@@ -2,7 +2,7 @@
 
 Record headers are grouped by payload digest. In each group one page keeps its payload
 as a response record; the others become revisit records that refer to it. Archives are
-plain WARC/1.1 files and can be read back and resolved again.
+gzipped WARC/1.1 files and can be read back and resolved again.
 """
 
 from __future__ import annotations
