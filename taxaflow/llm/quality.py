@@ -51,15 +51,22 @@ class RuleModel:
     intercept: float
     rules: tuple[tuple[float, tuple[tuple[str, bool, float], ...]], ...]
 
-    def score(self) -> Column:
-        """Probability of label 1, as an expression over the `statistics` columns."""
-        fired = [F.when(_holds(rule), weight).otherwise(0.0) for weight, rule in self.rules]
-        return 1 / (1 + F.exp(-reduce(Column.__add__, fired, F.lit(self.intercept))))
+    def score(self, text: str = "text") -> Column:
+        """Probability of label 1 of a text, as one expression.
 
+        The statistics are bound once for all rules. Were they columns of their own, a
+        filter on the score would be planned with a copy of them for every rule.
+        """
+        def combined(of: Column) -> Column:
+            fired = [F.when(_holds(rule, of.getField), weight).otherwise(0.0) for weight, rule in self.rules]
+            return 1 / (1 + F.exp(-reduce(Column.__add__, fired, F.lit(self.intercept))))
 
-def _holds(rule) -> Column:
-    return reduce(Column.__and__, [F.col(name) <= bound if upper else F.col(name) > bound
-                                   for name, upper, bound in rule])
+        bound = F.array(F.struct(*[c.alias(n) for n, c in statistics(text).items()]))
+        return F.element_at(F.transform(bound, combined), 1)
+
+
+def _holds(rule, of=F.col) -> Column:
+    return reduce(Column.__and__, [of(name) <= bound if upper else of(name) > bound for name, upper, bound in rule])
 
 
 def _paths(tree: str, names: list[str]) -> set[tuple]:
@@ -110,7 +117,5 @@ def held_out(doc_id: str, parts: int = 5, part: int = 0) -> Column:
 
 
 def with_score(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """Add `score`, from 0 to 1, to `docs`; other columns, whatever their names, stay."""
-    kept = docs.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in statistics().items()])
-    return kept.select("row", model.score().alias("score")).select(
-        *[F.col("row")[name].alias(name) for name in docs.columns if name != "score"], "score")
+    """Add `score`, from 0 to 1, to `docs` (text); it replaces a column of that name."""
+    return docs.withColumn("score", model.score())
