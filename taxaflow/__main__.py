@@ -1,7 +1,7 @@
 """Command line: ``spark-submit --py-files taxaflow.zip taxaflow/__main__.py <command> ...``
 or ``python -m taxaflow <command> ...``.
 
-    convert SNAPSHOT OUT [--format parquet|dump] [--single-file] [--no-export]
+    convert SNAPSHOT OUT [--format parquet|dump] [--no-export]
     report NAME SNAPSHOT OUT
     watch LANDING OUT CHECKPOINT
     changes OLD_SNAPSHOT NEW_SNAPSHOT OUT
@@ -41,7 +41,6 @@ def main(argv: list[str] | None = None) -> None:
     convert.add_argument("snapshot")
     convert.add_argument("out")
     convert.add_argument("--format", default="parquet", choices=["parquet", "dump"])
-    convert.add_argument("--single-file", action="store_true")
     convert.add_argument("--no-export", action="store_true")
     report = commands.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
@@ -60,8 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     if args.command == "convert":
         tables = load_snapshot(spark, args.snapshot, args.format)
-        counts = convert_checklist(tables, args.out, export=not args.no_export,
-                                   single_file=args.single_file)
+        counts = convert_checklist(tables, args.out, export=not args.no_export)
         for row in counts.collect():
             print(f"{row['table']}\t{row['rows']}")
     elif args.command == "report":

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from taxaflow import rules
 from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.lookups import expert_lookup
 
@@ -22,12 +21,11 @@ def _ordered_join(value_sql: str, order_sql: str) -> Column:
     return F.expr(f"listagg({value_sql}, ',') WITHIN GROUP (ORDER BY {order_sql})")
 
 
-def agg_scrutinizers(links: DataFrame, experts: DataFrame,
-                     max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def agg_scrutinizers(links: DataFrame, experts: DataFrame) -> DataFrame:
     """Per name with expert links to known experts: ``scrutinizer``, the experts'
     names as stored, joined by ',' in document-id order, one entry per link."""
     exp = links.filter(loosely_equals("doc_id_prefix", "EXP")).select("tsn", "documentation_id")
-    lookup = expert_lookup(experts, max_rows)
+    lookup = expert_lookup(experts)
     joined = exp.join(lookup, exp.documentation_id == lookup.expert_id, "inner")
     return joined.groupBy("tsn").agg(
         _ordered_join("expert", "documentation_id").alias("scrutinizer"))
@@ -41,14 +39,14 @@ def agg_reference_ids(links: DataFrame) -> DataFrame:
         _ordered_join("CAST(documentation_id AS STRING)", "documentation_id").alias("referenceID"))
 
 
-def _with_experts(links: DataFrame, experts: DataFrame, max_rows: int,
+def _with_experts(links: DataFrame, experts: DataFrame,
                   keep_unmatched: bool) -> DataFrame:
     """Links with ``_kind`` (loose prefix) and ``expert``. Only EXP rows take part
     in the expert join, so publication links, some cited from everywhere, are
     never shuffled by document id; ``keep_unmatched`` keeps EXP links to unknown
     experts (with a NULL expert)."""
     keyed = links.withColumn("_kind", comparison_key("doc_id_prefix"))
-    lookup = expert_lookup(experts, max_rows)
+    lookup = expert_lookup(experts)
     exp = keyed.filter(F.col("_kind") == "exp")
     joined = exp.join(lookup, exp.documentation_id == lookup.expert_id,
                       "left" if keep_unmatched else "inner").drop("expert_id")
@@ -62,24 +60,22 @@ _REFERENCE_IDS = ("CASE WHEN _kind = 'pub' THEN CAST(documentation_id AS STRING)
                   "documentation_id")
 
 
-def taxon_link_summary(links: DataFrame, experts: DataFrame,
-                       max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def taxon_link_summary(links: DataFrame, experts: DataFrame) -> DataFrame:
     """``scrutinizer`` and ``referenceID`` per name in a single grouping over the
     expert and publication links."""
     useful = links.select("tsn", "doc_id_prefix", "documentation_id").filter(
         comparison_key("doc_id_prefix").isin("exp", "pub"))
-    rows = _with_experts(useful, experts, max_rows, keep_unmatched=False)
+    rows = _with_experts(useful, experts, keep_unmatched=False)
     return rows.groupBy("tsn").agg(_ordered_join(*_SCRUTINIZER).alias("scrutinizer"),
                                    _ordered_join(*_REFERENCE_IDS).alias("referenceID"))
 
 
-def link_summary(links: DataFrame, experts: DataFrame,
-                 max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def link_summary(links: DataFrame, experts: DataFrame) -> DataFrame:
     """Everything the checklist needs from the links, per name, in one pass:
     ``scrutinizer``, ``referenceID``, ``original`` and ``publishedInID``. The
     conversion job computes it once for both the Taxon and the Name table."""
     rows = _with_experts(links.select("tsn", "doc_id_prefix", "documentation_id",
-                                      "original_desc_ind"), experts, max_rows,
+                                      "original_desc_ind"), experts,
                          keep_unmatched=True)
     flagged_pub = (F.col("_kind") == "pub") & loosely_equals("original_desc_ind", "Y")
     return rows.groupBy("tsn").agg(

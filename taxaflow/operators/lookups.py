@@ -4,25 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from taxaflow import rules
 from taxaflow.functions.text import loosely_equals, normalize_rank
 
 
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS,
-                         bound_by: DataFrame | None = None) -> DataFrame:
-    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows,
-    else unchanged so the join shuffles (and adaptive execution may still
-    broadcast it from runtime sizes, or split skewed partitions).
-
-    The check is an exact count: each partition counts its rows and only one
-    number per partition moves, over a scan of just the columns the lookup
-    needs. (A limit-based check would ship up to ``max_rows`` rows from every
-    partition to one task.)"""
-    if lookup.count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def join_hierarchy_units(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
     """Each tree node with its unit's attributes; a node without a unit stays
     with NULL attributes. Both sides are unique on ``tsn``."""
@@ -33,42 +17,36 @@ def join_hierarchy_units(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
     return nodes.join(attrs, "tsn", "left")
 
 
-def author_lookup(authors: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    return broadcast_if_bounded(
-        authors.select("taxon_author_id", F.col("taxon_author").alias("authorship")), max_rows)
+def author_lookup(authors: DataFrame) -> DataFrame:
+    return authors.select("taxon_author_id", F.col("taxon_author").alias("authorship"))
 
 
-def join_authorship(units: DataFrame, authors: DataFrame,
-                    max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def join_authorship(units: DataFrame, authors: DataFrame) -> DataFrame:
     """Adds ``authorship``, the author string of the unit's author id, unchanged;
     NULL when the id is NULL or unknown."""
-    return units.join(author_lookup(authors, max_rows), "taxon_author_id", "left")
+    return units.join(author_lookup(authors), "taxon_author_id", "left")
 
 
-def rank_lookup(rank_types: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    return broadcast_if_bounded(
-        rank_types.select("kingdom_id", "rank_id", normalize_rank("rank_name").alias("rank"))
-        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows,
-        bound_by=rank_types.select("kingdom_id"))
+def rank_lookup(rank_types: DataFrame) -> DataFrame:
+    return (rank_types.select("kingdom_id", "rank_id", normalize_rank("rank_name").alias("rank"))
+        .dropDuplicates(["kingdom_id", "rank_id"]))
 
 
-def join_rank_name(units: DataFrame, rank_types: DataFrame,
-                   max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def join_rank_name(units: DataFrame, rank_types: DataFrame) -> DataFrame:
     """Adds ``rank``, the lower-cased rank name for the unit's kingdom **and** rank
     id; NULL when the pair is unknown."""
-    return units.join(rank_lookup(rank_types, max_rows), ["kingdom_id", "rank_id"], "left")
+    return units.join(rank_lookup(rank_types), ["kingdom_id", "rank_id"], "left")
 
 
-def expert_lookup(experts: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
-    return broadcast_if_bounded(experts.select("expert_id", "expert"), max_rows)
+def expert_lookup(experts: DataFrame) -> DataFrame:
+    return experts.select("expert_id", "expert")
 
 
-def join_expert_links(links: DataFrame, experts: DataFrame,
-                      max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def join_expert_links(links: DataFrame, experts: DataFrame) -> DataFrame:
     """Expert links resolved to the experts' names: links whose prefix is EXP,
     loosely, and whose document id is a known expert. Repeated links repeat."""
     exp = links.filter(loosely_equals("doc_id_prefix", "EXP")).select("tsn", "documentation_id")
-    lookup = expert_lookup(experts, max_rows)
+    lookup = expert_lookup(experts)
     return (exp.join(lookup, exp.documentation_id == lookup.expert_id, "inner")
             .select("tsn", "documentation_id", "expert"))
 
@@ -78,13 +56,10 @@ def distinct_keys(keys: DataFrame, column: str = "tsn") -> DataFrame:
     return keys.select(column).filter(F.col(column).isNotNull()).distinct()
 
 
-def flag_extinct(taxa: DataFrame, keys: DataFrame, column: str = "tsn",
-                 max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def flag_extinct(taxa: DataFrame, keys: DataFrame, column: str = "tsn") -> DataFrame:
     """Adds ``extinct``: true for ids on the key list, however often listed;
     false otherwise. Listed ids that are not taxa are ignored."""
-    marks = broadcast_if_bounded(
-        distinct_keys(keys, column).withColumn("_listed", F.lit(True)), max_rows,
-        bound_by=keys.select(column))
+    marks = distinct_keys(keys, column).withColumn("_listed", F.lit(True))
     return (taxa.join(marks, column, "left")
             .withColumn("extinct", F.coalesce(F.col("_listed"), F.lit(False)))
             .drop("_listed"))

@@ -98,12 +98,10 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
     active = state.filter(F.col("nxt").isNotNull()).count()
     span = 1
     while active:
-        # Two doubling steps per checkpoint: lineage stays two joins deep and the
-        # walk needs half the checkpoints. If no walk finished over both steps,
-        # none finished in either, so every unfinished walk is cyclic.
-        doubled = _double(_double(state, combine, count_below), combine, count_below)
-        state = _checkpoint(doubled)
-        span *= 4
+        # One doubling step per checkpoint, so no step is computed again by the next.
+        # If no walk finished in a step, every unfinished walk is cyclic.
+        state = _checkpoint(_double(state, combine, count_below))
+        span *= 2
         still = state.filter(F.col("nxt").isNotNull()).count()
         if still == active:
             break

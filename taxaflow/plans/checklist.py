@@ -20,7 +20,7 @@ from taxaflow.operators.filters import (
     restrict_to_units,
 )
 from taxaflow.operators.lookups import (
-    broadcast_if_bounded, flag_extinct, join_authorship, join_rank_name,
+    flag_extinct, join_authorship, join_rank_name,
 )
 from taxaflow.operators.links import name_link_summary, taxon_link_summary
 from taxaflow.operators.names import (
@@ -52,28 +52,27 @@ def project_to_schema(df: DataFrame, table: str,
     return df.select(selected)
 
 
-def taxon_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def taxon_core(tables: Tables) -> DataFrame:
     """Tree nodes with the Taxon columns that need no reference links: ``tsn``,
     ``parent_tsn``, ``provisional``, ``update_date`` and ``extinct``."""
     nodes = tables["hierarchy"].select("tsn", "parent_tsn")
     units = tables["taxonomic_units"].select("tsn", "uncertain_prnt_ind", "update_date")
-    taxa = flag_extinct(nodes.join(units, "tsn", "left"), tables["extinct"], "tsn", max_rows)
+    taxa = flag_extinct(nodes.join(units, "tsn", "left"), tables["extinct"], "tsn")
     return taxa.select("tsn", "parent_tsn",
                        flag_provisional("uncertain_prnt_ind").alias("provisional"),
                        "update_date", "extinct")
 
 
 def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
-                max_rows: int = rules.BROADCAST_MAX_ROWS,
                 summary: DataFrame | None = None) -> DataFrame:
     """Taxon: one row per tree node with its tree parent, whether its placement is
     provisional, its reviewers and cited publications, its unit's update date,
     whether it is on the extinct list, and its record link. ``summary`` is a
     precomputed :func:`link_summary` to reuse."""
     if summary is None:
-        summary = taxon_link_summary(tables["reference_links"], tables["experts"], max_rows)
+        summary = taxon_link_summary(tables["reference_links"], tables["experts"])
     summary = summary.select("tsn", "scrutinizer", "referenceID")
-    taxa = taxon_core(tables, max_rows).join(summary, "tsn", "left")
+    taxa = taxon_core(tables).join(summary, "tsn", "left")
     return project_to_schema(taxa, "Taxon", {
         "ID": "tsn", "parentID": "parent_tsn", "nameID": "tsn", "provisional": "provisional",
         "scrutinizer": "scrutinizer", "scrutinizerDate": "update_date",
@@ -81,7 +80,7 @@ def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         "link": record_link("tsn", link_prefix)})
 
 
-def name_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def name_core(tables: Tables) -> DataFrame:
     """Usable names (they fit a shape and are no database artifact) with their
     final scientific name and parts, authorship, rank and code; no link flags
     or status yet. Keeps ``kingdom_id``, ``name_usage`` and ``unaccept_reason``.
@@ -93,25 +92,24 @@ def name_core(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataF
         "tsn", "parent_tsn", "kingdom_id", "rank_id", "unit_name1", "unit_name2", "unit_name3",
         "unit_name4", "complete_name", "name_usage", "unaccept_reason", "taxon_author_id")
     shaped = split_name_parts(drop_artifact_names(units))
-    named = join_rank_name(join_authorship(shaped, tables["taxon_authors_lkp"], max_rows),
-                           tables["taxon_unit_types"], max_rows)
+    named = join_rank_name(join_authorship(shaped, tables["taxon_authors_lkp"]),
+                           tables["taxon_unit_types"])
     named = (named.withColumn("scientificName", F.col("complete_name"))
              .withColumns(subgenus_rewrite_columns("rank")))
-    parents = broadcast_if_bounded(subgenus_parents(tables["taxonomic_units"]), max_rows)
+    parents = subgenus_parents(tables["taxonomic_units"])
     named = (named.join(parents, named.parent_tsn == parents._parent_tsn, "left")
              .withColumns(inherited_subgenus_columns()))
     return named.withColumn("code", nomenclatural_code("kingdom_id"))
 
 
 def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
-               max_rows: int = rules.BROADCAST_MAX_ROWS,
                summary: DataFrame | None = None) -> DataFrame:
     """Name: one row per usable name with its parts, authorship, rank,
     original-description flags, code, status and link. ``summary`` is a
     precomputed :func:`link_summary` to reuse."""
     flags = summary if summary is not None else name_link_summary(tables["reference_links"])
     flags = flags.select("tsn", "original", "publishedInID")
-    named = map_name_status(name_core(tables, max_rows).join(flags, "tsn", "left"))
+    named = map_name_status(name_core(tables).join(flags, "tsn", "left"))
     return project_to_schema(named, "Name", {
         "ID": "tsn", "scientificName": "scientificName", "authorship": "authorship",
         "rank": "rank", "uninomial": "uninomial", "genus": "genus",

@@ -21,7 +21,7 @@ Tables = Mapping[str, DataFrame]
 KEY_REPORT = "key_violations"
 
 
-def convert_checklist(tables: Tables, out: str, export: bool = True, single_file: bool = False,
+def convert_checklist(tables: Tables, out: str, export: bool = True,
                       link_prefix: str = rules.RECORD_LINK_PREFIX) -> DataFrame:
     """Build Taxon, Name, Synonym, Distribution, VernacularName and Reference
     from ``tables`` and write each as Parquet under ``out/<Table>`` and, with
@@ -51,7 +51,7 @@ def convert_checklist(tables: Tables, out: str, export: bool = True, single_file
         path = materialize_table(built, f"{out}/{name}")
         written = spark.read.parquet(path)
         if export:
-            export_tsv(written, f"{out}/tsv/{name}", single_file)
+            export_tsv(written, f"{out}/tsv/{name}")
         return (written.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("table"), "rows"))
 

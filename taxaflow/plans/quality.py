@@ -15,7 +15,7 @@ from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import (
     filter_accepted_usage, filter_synonym_reasons, is_accepted, is_artifact,
 )
-from taxaflow.operators.lookups import broadcast_if_bounded, distinct_keys
+from taxaflow.operators.lookups import distinct_keys
 from taxaflow.plans.checklist import (
     build_distribution, build_synonym, build_vernacular_name, name_core,
 )
@@ -43,16 +43,13 @@ def synonyms_missing_taxon(tables: Tables) -> DataFrame:
     return synonyms.join(nodes, "taxonID", "left_anti").select("ID", "taxonID", "nameID")
 
 
-def dangling_reference_links(tables: Tables,
-                             max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def dangling_reference_links(tables: Tables) -> DataFrame:
     """Publication and expert links whose document does not exist, counted per
     kind and document id: ``links`` (repeats counted) and distinct ``taxa``."""
     kind = comparison_key("doc_id_prefix")
     links = tables["reference_links"].select("tsn", "documentation_id", kind.alias("_kind"))
-    pubs = broadcast_if_bounded(
-        tables["publications"].select(F.col("publication_id").alias("documentation_id")), max_rows)
-    exps = broadcast_if_bounded(
-        tables["experts"].select(F.col("expert_id").alias("documentation_id")), max_rows)
+    pubs = tables["publications"].select(F.col("publication_id").alias("documentation_id"))
+    exps = tables["experts"].select(F.col("expert_id").alias("documentation_id"))
     dangling = (links.filter(F.col("_kind") == "pub").join(pubs, "documentation_id", "left_anti")
                 .unionByName(links.filter(F.col("_kind") == "exp")
                              .join(exps, "documentation_id", "left_anti")))
@@ -134,14 +131,14 @@ def reference_link_repeats(tables: Tables) -> DataFrame:
     return counted.filter(F.col("copies") >= 2)
 
 
-def multi_expert_taxa(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def multi_expert_taxa(tables: Tables) -> DataFrame:
     """Names reviewed through more than one expert link: links joined to experts
     by id and prefix (loosely); ``links`` counts the joined rows."""
     links = tables["reference_links"].select(
         "tsn", "documentation_id", comparison_key("doc_id_prefix").alias("_prefix"))
-    experts = broadcast_if_bounded(tables["experts"].select(
+    experts = (tables["experts"].select(
         F.col("expert_id").alias("documentation_id"),
-        comparison_key("expert_id_prefix").alias("_prefix")), max_rows)
+        comparison_key("expert_id_prefix").alias("_prefix")))
     joined = links.join(experts, ["documentation_id", "_prefix"], "inner")
     counted = joined.groupBy("tsn").agg(F.count(F.lit(1)).alias("links"))
     return counted.filter(F.col("links") > 1)

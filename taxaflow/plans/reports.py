@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from taxaflow import rules
 from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import filter_accepted_usage
-from taxaflow.operators.lookups import broadcast_if_bounded
 from taxaflow.operators.names import map_name_status
 from taxaflow.plans.checklist import (
     build_distribution, build_synonym, build_vernacular_name, name_core, taxon_core,
@@ -37,15 +36,13 @@ def names_per_rank(tables: Tables) -> DataFrame:
     return name_core(tables).groupBy("code", "rank").agg(F.count(F.lit(1)).alias("names"))
 
 
-def taxa_per_kingdom_rank(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def taxa_per_kingdom_rank(tables: Tables) -> DataFrame:
     """Accepted names per kingdom and rank id, with the rank's stored name."""
     accepted = filter_accepted_usage(
         tables["taxonomic_units"].select("kingdom_id", "rank_id", "name_usage"))
     counted = accepted.groupBy("kingdom_id", "rank_id").agg(F.count(F.lit(1)).alias("taxa"))
-    ranks = broadcast_if_bounded(
-        tables["taxon_unit_types"].select("kingdom_id", "rank_id", "rank_name")
-        .dropDuplicates(["kingdom_id", "rank_id"]), max_rows,
-        bound_by=tables["taxon_unit_types"].select("kingdom_id"))
+    ranks = (tables["taxon_unit_types"].select("kingdom_id", "rank_id", "rank_name")
+        .dropDuplicates(["kingdom_id", "rank_id"]))
     return counted.join(ranks, ["kingdom_id", "rank_id"], "left").select(
         "kingdom_id", "rank_id", "rank_name", "taxa")
 
@@ -156,16 +153,16 @@ def synonym_name_pairs(tables: Tables) -> DataFrame:
             .select("ID", "synonym_name", "accepted_name"))
 
 
-def species_per_genus(tables: Tables, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
+def species_per_genus(tables: Tables) -> DataFrame:
     """Accepted species directly under each accepted genus, directly or through
     one subgenus, by the names' own parent ids."""
     units = tables["taxonomic_units"].select("tsn", "parent_tsn", "rank_id", "complete_name",
                                              "name_usage")
     genera = filter_accepted_usage(units.filter(F.col("rank_id") == rules.GENUS_RANK_ID))
     species = filter_accepted_usage(units.filter(F.col("rank_id") == rules.SPECIES_RANK_ID))
-    subgenera = broadcast_if_bounded(units.filter(F.col("rank_id") == rules.SUBGENUS_RANK_ID)
+    subgenera = (units.filter(F.col("rank_id") == rules.SUBGENUS_RANK_ID)
                                      .select(F.col("tsn").alias("_sub"),
-                                             F.col("parent_tsn").alias("_sub_parent")), max_rows)
+                                             F.col("parent_tsn").alias("_sub_parent")))
     placed = species.join(subgenera, species.parent_tsn == subgenera._sub, "left")
     genus_key = F.when(F.col("_sub").isNotNull(), F.col("_sub_parent")).otherwise(F.col("parent_tsn"))
     counted = placed.groupBy(genus_key.alias("tsn")).agg(F.count(F.lit(1)).alias("species"))

@@ -126,6 +126,3 @@ STATUS_RULES: tuple[tuple[int, str, str | None, str], ...] = (
     (3, "not accepted", "superfluous renaming (illegitimate)", "0000015"),
     (3, "not accepted", "synonym", "0000372"),
 )
-
-# Lookup tables with more rows than this are joined by shuffle, not broadcast.
-BROADCAST_MAX_ROWS = 1_000_000

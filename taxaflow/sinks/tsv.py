@@ -71,19 +71,16 @@ def escape_header(name: str) -> str:
     return name
 
 
-def export_tsv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def export_tsv(df: DataFrame, path: str) -> str:
     """Write ``df`` as tab-delimited text files under the folder ``path``.
 
     The header is the first line of the first file by name: it is the only row
     of the first partition, ahead of the body's partitions, so the body is
-    written in parallel. ``single_file`` writes one file at the cost of one
-    writer task. An earlier export at ``path`` is replaced.
+    written in parallel. An earlier export at ``path`` is replaced.
     """
     spark = df.sparkSession
     header = spark.range(0, 1, 1, numPartitions=1).select(F.lit(header_line(df)).alias("line"))
     lines = header.union(tsv_lines(df))
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
     return path
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def scan_key_list(spark: SparkSession, path: str, column: str = "tsn") -> DataFrame:
     """Ids of a one-column, LF-terminated list, skipping its header line.
 
-    Blank lines (the list ends with one) are skipped; repeated ids are kept; a
-    line that is not an integer fails the read instead of yielding a row.
+    Empty lines (the list ends with one) are skipped; repeated ids are kept. Any other
+    line that is not an integer, quoted or blank ones included, fails the read. The
+    check is a filter, so it also runs when the ids are only counted.
     """
-    return (spark.read
-            .schema(f"`{column}` BIGINT")
-            .options(sep="\t", header="true", mode="FAILFAST", lineSep="\n",
-                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-            .csv(path))
+    lines = spark.read.text(path, lineSep="\n").where("value <> ''")
+    header = lines.first()
+    if header is None:
+        return lines.select(F.col("value").cast("long").alias(column))
+    is_id = F.when(F.col("value") == header.value, False).when(F.col("value").rlike(r"^[+-]?[0-9]+$"), True).otherwise(
+        F.raise_error(F.concat(F.lit("not an integer id: "), "value")).cast("boolean"))
+    return lines.where(is_id).select(
+        F.col("value").cast("long").alias(column))

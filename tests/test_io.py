@@ -59,10 +59,9 @@ def test_escaping_round_trip_and_carriage_return(spark):
     values = ["back\\slash", "tab\there", "line\nfeed", "nul\x00byte", "cr\rkept", "", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id BIGINT, text STRING")
     out = os.path.join(fresh_dir(), "t")
-    export_tsv(df, out, single_file=True)
-    files = glob.glob(os.path.join(out, "part-*"))
-    assert len(files) == 1
-    body = open(files[0], encoding="utf-8", newline="").read().split("\n")
+    export_tsv(df, out)
+    files = sorted(glob.glob(os.path.join(out, "part-*")))
+    body = "".join(open(file, encoding="utf-8", newline="").read() for file in files).split("\n")
     assert body[0] == "id\ttext"
     got = dict(line.split("\t", 1) for line in body[1:-1])
     assert got == {"0": "back\\\\slash", "1": "tab\\there", "2": "line\\nfeed",
@@ -160,3 +159,14 @@ def test_headerless_dump_uses_declared_order(spark):
     got = sorted(tuple(r) for r in
                  read_table(spark, folder, "hierarchy", "dump", header="false").collect())
     assert got == [(1, 0), (2, 1), (3, None)]
+
+
+@pytest.mark.parametrize("line", ["four", '"5"', '""', "  "])
+def test_key_list_fails_on_lines_that_are_not_ids(spark, tmp_path, line):
+    path = tmp_path / "ids.tsv"
+    path.write_text(f"tsn\n4\n\n{line}\n4\n")
+    for read in (lambda ids: ids.collect(), lambda ids: ids.count()):
+        with pytest.raises(Exception, match="not an integer id"):
+            read(scan_key_list(spark, str(path)))
+    path.write_text("tsn\n4\n\n-7\n4\n")
+    assert [r.tsn for r in scan_key_list(spark, str(path)).collect()] == [4, -7, 4]
