@@ -39,20 +39,15 @@ def agg_reference_ids(links: DataFrame) -> DataFrame:
         _ordered_join("CAST(documentation_id AS STRING)", "documentation_id").alias("referenceID"))
 
 
-def _with_experts(links: DataFrame, experts: DataFrame,
-                  keep_unmatched: bool) -> DataFrame:
-    """Links with ``_kind`` (loose prefix) and ``expert``. Only EXP rows take part
-    in the expert join, so publication links, some cited from everywhere, are
-    never shuffled by document id; ``keep_unmatched`` keeps EXP links to unknown
-    experts (with a NULL expert)."""
+def _with_experts(links: DataFrame, experts: DataFrame) -> DataFrame:
+    """Links with ``_kind`` (loose prefix) and ``expert``, NULL for other links and
+    unknown experts. One scan serves both kinds: links without an expert are keyed
+    by name, so that a shuffle spreads them and never gathers one publication's."""
     keyed = links.withColumn("_kind", comparison_key("doc_id_prefix"))
+    by_expert = F.coalesce(F.col("_kind") == "exp", F.lit(False))
     lookup = expert_lookup(experts)
-    exp = keyed.filter(F.col("_kind") == "exp")
-    joined = exp.join(lookup, exp.documentation_id == lookup.expert_id,
-                      "left" if keep_unmatched else "inner").drop("expert_id")
-    others = keyed.filter(F.col("_kind").isNull() | (F.col("_kind") != "exp")).withColumn(
-        "expert", F.lit(None).cast("string"))
-    return joined.unionByName(others)
+    key = F.when(by_expert, F.col("documentation_id")).otherwise(F.col("tsn"))
+    return keyed.join(lookup, (key == lookup.expert_id) & by_expert, "left").drop("expert_id")
 
 
 _SCRUTINIZER = ("CASE WHEN _kind = 'exp' THEN expert END", "documentation_id")
@@ -65,7 +60,7 @@ def taxon_link_summary(links: DataFrame, experts: DataFrame) -> DataFrame:
     expert and publication links."""
     useful = links.select("tsn", "doc_id_prefix", "documentation_id").filter(
         comparison_key("doc_id_prefix").isin("exp", "pub"))
-    rows = _with_experts(useful, experts, keep_unmatched=False)
+    rows = _with_experts(useful, experts)
     return rows.groupBy("tsn").agg(_ordered_join(*_SCRUTINIZER).alias("scrutinizer"),
                                    _ordered_join(*_REFERENCE_IDS).alias("referenceID"))
 
@@ -75,8 +70,7 @@ def link_summary(links: DataFrame, experts: DataFrame) -> DataFrame:
     ``scrutinizer``, ``referenceID``, ``original`` and ``publishedInID``. The
     conversion job computes it once for both the Taxon and the Name table."""
     rows = _with_experts(links.select("tsn", "doc_id_prefix", "documentation_id",
-                                      "original_desc_ind"), experts,
-                         keep_unmatched=True)
+                                      "original_desc_ind"), experts)
     flagged_pub = (F.col("_kind") == "pub") & loosely_equals("original_desc_ind", "Y")
     return rows.groupBy("tsn").agg(
         _ordered_join(*_SCRUTINIZER).alias("scrutinizer"),
