@@ -1,7 +1,7 @@
 """Command line: ``spark-submit --py-files taxaflow.zip taxaflow/__main__.py <command> ...``
 or ``python -m taxaflow <command> ...``.
 
-    convert SNAPSHOT OUT [--format parquet|dump] [--no-export]
+    convert SNAPSHOT OUT [--format parquet|dump]
     report NAME SNAPSHOT OUT
     watch LANDING OUT CHECKPOINT
     changes OLD_SNAPSHOT NEW_SNAPSHOT OUT
@@ -27,7 +27,9 @@ from taxaflow.streaming.releases import convert_new_releases
 
 
 def _session() -> SparkSession:
-    spark = SparkSession.builder.appName("taxaflow").getOrCreate()
+    # A running session no longer takes the clean-up of checkpoints as a setting.
+    cleaning = "spark.cleaner.referenceTracking.cleanCheckpoints"
+    spark = SparkSession.builder.appName("taxaflow").config(cleaning, RECOMMENDED_CONF[cleaning]).getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
         if key.startswith("spark.sql.") and spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -41,7 +43,6 @@ def main(argv: list[str] | None = None) -> None:
     convert.add_argument("snapshot")
     convert.add_argument("out")
     convert.add_argument("--format", default="parquet", choices=["parquet", "dump"])
-    convert.add_argument("--no-export", action="store_true")
     report = commands.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
     report.add_argument("snapshot")
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     if args.command == "convert":
         tables = load_snapshot(spark, args.snapshot, args.format)
-        counts = convert_checklist(tables, args.out, export=not args.no_export)
+        counts = convert_checklist(tables, args.out)
         for row in counts.collect():
             print(f"{row['table']}\t{row['rows']}")
     elif args.command == "report":

@@ -21,11 +21,11 @@ Tables = Mapping[str, DataFrame]
 KEY_REPORT = "key_violations"
 
 
-def convert_checklist(tables: Tables, out: str, export: bool = True,
+def convert_checklist(tables: Tables, out: str,
                       link_prefix: str = rules.RECORD_LINK_PREFIX) -> DataFrame:
     """Build Taxon, Name, Synonym, Distribution, VernacularName and Reference
-    from ``tables`` and write each as Parquet under ``out/<Table>`` and, with
-    ``export``, as tab-delimited text under ``out/tsv/<Table>``. NULL or repeated
+    from ``tables`` and write each as Parquet under ``out/<Table>`` and
+    as tab-delimited text under ``out/tsv/<Table>``. NULL or repeated
     extinct-list ids are written to ``out/key_violations`` and do not stop the
     run. Every output is replaced, so a rerun after a stop is safe.
 
@@ -50,8 +50,7 @@ def convert_checklist(tables: Tables, out: str, export: bool = True,
             built = builder(tables)
         path = materialize_table(built, f"{out}/{name}")
         written = spark.read.parquet(path)
-        if export:
-            export_tsv(written, f"{out}/tsv/{name}")
+        export_tsv(written, f"{out}/tsv/{name}")
         return (written.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("table"), "rows"))
 

@@ -34,7 +34,7 @@ def _release_name(folder: str) -> str:
 
 def convert_new_releases(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                          prefix: str = rules.RELEASE_DIR_PREFIX, marker: str = "hierarchy",
-                         export: bool = True, available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Start a stream that converts every new release under ``landing`` into
     ``out_root/<release folder name>``; ``checkpoint`` keeps the stream's
     progress and must be a shared folder. Returns the running query."""
@@ -47,8 +47,7 @@ def convert_new_releases(spark: SparkSession, landing: str, out_root: str, check
         folders = sorted(r.folder for r in batch.filter(F.col("folder") != "").distinct().collect())
         for folder in folders:
             convert_checklist(load_snapshot(spark, folder),
-                              f"{out_root.rstrip('/')}/{_release_name(folder)}",
-                              export=export).collect()
+                              f"{out_root.rstrip('/')}/{_release_name(folder)}").collect()
 
     writer = (files.writeStream.foreachBatch(convert_batch)
               .option("checkpointLocation", checkpoint))

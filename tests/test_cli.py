@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 def test_convert_and_report(spark, capsys):
     out = tempfile.mkdtemp(prefix="taxaflow-cli-")
     root = os.path.join(data_dir(), "sf0.001")
-    main(["convert", root, os.path.join(out, "checklist"), "--no-export"])
+    main(["convert", root, os.path.join(out, "checklist")])
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"Taxon", "Name", "Synonym", "Distribution", "VernacularName",
                             "Reference"}

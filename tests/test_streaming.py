@@ -19,13 +19,13 @@ def test_releases_convert_once(spark):
     landing, out, ckpt = (os.path.join(base, p) for p in ("landing", "out", "ckpt"))
     tables = edge_snapshot(spark)
     land(tables, os.path.join(landing, "itisMySQL011526"))
-    convert_new_releases(spark, landing, out, ckpt, export=False).awaitTermination()
+    convert_new_releases(spark, landing, out, ckpt).awaitTermination()
     assert os.listdir(out) == ["itisMySQL011526"]
     first = os.path.join(out, "itisMySQL011526", "Taxon")
     stamp = sorted(os.listdir(first))
 
     land(tables, os.path.join(landing, "itisMySQL021526"))
-    convert_new_releases(spark, landing, out, ckpt, export=False).awaitTermination()
+    convert_new_releases(spark, landing, out, ckpt).awaitTermination()
     assert sorted(os.listdir(out)) == ["itisMySQL011526", "itisMySQL021526"]
     assert sorted(os.listdir(first)) == stamp
     assert spark.read.parquet(os.path.join(out, "itisMySQL021526", "Name")).count() == 10
