@@ -425,3 +425,8 @@ def name_authorship_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_experts(spark: SparkSession, root: str) -> DataFrame:
     """Experts stored under several ids with the same trimmed, case-free name."""
     return quality.duplicate_experts(load_snapshot(spark, root))
+
+
+def duplicate_author_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Authorship texts that several author ids share."""
+    return quality.duplicate_author_strings(load_snapshot(spark, root))

@@ -236,3 +236,13 @@ def duplicate_experts(tables: Tables) -> DataFrame:
         F.countDistinct("expert_id").alias("experts"),
         F.array_sort(F.collect_set("expert_id")).alias("expert_ids"))
     return grouped.filter(F.col("experts") >= 2)
+
+
+def duplicate_author_strings(tables: Tables) -> DataFrame:
+    """Authorship texts stored under two or more author ids, so that the ids can be
+    merged. Trailing spaces and spaces before a comma are ignored. Returns
+    ``authorship`` and ``taxon_author_ids`` in ascending order."""
+    authorship = F.rtrim(F.regexp_replace("taxon_author", " +,", ","))
+    grouped = tables["taxon_authors_lkp"].groupBy(authorship.alias("authorship")).agg(
+        F.array_sort(F.collect_list("taxon_author_id")).alias("taxon_author_ids"))
+    return grouped.filter(F.size("taxon_author_ids") >= 2)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def scan_key_list(spark: SparkSession, path: str, column: str = "tsn") -> DataFrame:
-    """Ids of a one-column, LF-terminated list, skipping its header line.
+    """Ids of a one-column, LF-terminated list, skipping the header line of each file.
 
     Empty lines (the list ends with one) are skipped; repeated ids are kept. Any other
     line that is not an integer, quoted or blank ones included, fails the read. The

@@ -116,3 +116,24 @@ def test_duplicate_experts_groups_trimmed_case_free_names(spark):
     ])
     got = [tuple(r) for r in duplicate_experts({"experts": experts}).collect()]
     assert got == [("zed, a.", 3, [1, 2, 3])]
+
+
+def test_duplicate_author_strings_ignore_stray_spaces_only(spark):
+    from taxaflow.plans.quality import duplicate_author_strings
+    from tests.edge_snapshot import make_table
+    # Made-up authorships: ids 1, 2 and 5 differ in stray spaces, 3 and 4 in more.
+    texts = {5: "Aus , 1901 ", 1: "Aus, 1901", 2: "Aus  , 1901", 3: " Aus, 1901", 4: "aus, 1901"}
+    authors = make_table(spark, "taxon_authors_lkp", [
+        dict(taxon_author_id=i, taxon_author=text, kingdom_id=i) for i, text in texts.items()])
+    got = [tuple(r) for r in duplicate_author_strings({"taxon_authors_lkp": authors}).collect()]
+    assert got == [("Aus, 1901", [1, 2, 5])]
+
+
+def test_checklist_tables_have_declared_column_types(spark):
+    from taxaflow.plans.checklist import BUILDERS
+    from taxaflow.schemas import SOURCE_TABLES, output_columns
+    from tests.edge_snapshot import make_table
+    tables = {name: make_table(spark, name, []) for name in SOURCE_TABLES}
+    for name, build in BUILDERS.items():
+        declared = ", ".join(f"{column} {kind}" for column, kind in output_columns(name))
+        assert build(tables).dtypes == spark.createDataFrame([], declared).dtypes, name
