@@ -5,11 +5,13 @@ or ``python -m taxaflow <command> ...``.
     report NAME SNAPSHOT OUT
     watch LANDING OUT CHECKPOINT
     changes OLD_SNAPSHOT NEW_SNAPSHOT OUT
+    publish RELEASES OUT
 
 ``convert`` builds the six checklist tables of one snapshot and prints their
 row counts; ``report`` writes any job of :mod:`taxaflow.jobs` as Parquet;
 ``watch`` converts every release folder that has not been converted yet;
-``changes`` writes the names added, removed or changed between two releases.
+``changes`` writes the names added, removed or changed between two releases;
+``publish`` converts the newest of several release folders and stamps its date.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from taxaflow import jobs
-from taxaflow.plans.convert import convert_checklist
+from taxaflow.plans.convert import convert_checklist, publish_latest_release
 from taxaflow.plans.releases import release_changes
 from taxaflow.session import RECOMMENDED_CONF
 from taxaflow.sources.snapshot import load_snapshot
@@ -55,12 +57,17 @@ def main(argv: list[str] | None = None) -> None:
     changes.add_argument("old")
     changes.add_argument("new")
     changes.add_argument("out")
+    publish = commands.add_parser("publish", help="convert the newest release folder")
+    publish.add_argument("releases")
+    publish.add_argument("out")
     args = parser.parse_args(argv)
 
     spark = _session()
-    if args.command == "convert":
-        tables = load_snapshot(spark, args.snapshot, args.format)
-        counts = convert_checklist(tables, args.out)
+    if args.command in ("convert", "publish"):
+        if args.command == "convert":
+            counts = convert_checklist(load_snapshot(spark, args.snapshot, args.format), args.out)
+        else:
+            counts = publish_latest_release(spark, args.releases, args.out)
         for row in counts.collect():
             print(f"{row['table']}\t{row['rows']}")
     elif args.command == "report":

@@ -430,3 +430,18 @@ def duplicate_experts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_author_strings(spark: SparkSession, root: str) -> DataFrame:
     """Authorship texts that several author ids share."""
     return quality.duplicate_author_strings(load_snapshot(spark, root))
+
+
+def tree_placement_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Tree nodes whose rank, kingdom or genus name disagrees with their parent's."""
+    return quality.tree_placement_errors(load_snapshot(spark, root))
+
+
+def family_area_richness(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and extinct species per family and area."""
+    return reports.family_area_richness(load_snapshot(spark, root))
+
+
+def taxon_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One self-contained record per taxon with its names, areas and references."""
+    return reports.taxon_profiles(load_snapshot(spark, root))

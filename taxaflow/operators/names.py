@@ -26,13 +26,6 @@ def split_name_parts(units: DataFrame, species_rank_id: int = rules.SPECIES_RANK
     return with_shape(units, species_rank_id).withColumns(name_part_columns("shape"))
 
 
-def union_name_shapes(units: DataFrame, species_rank_id: int = rules.SPECIES_RANK_ID) -> DataFrame:
-    """The uninomial, plain and parenthesised names with aligned name-part
-    columns. The three shapes are disjoint, so their UNION ALL is one scan that
-    routes each row by its shape, which is what this returns."""
-    return split_name_parts(units, species_rank_id)
-
-
 def subgenus_rewrite_columns(rank: str = "rank") -> dict[str, F.Column]:
     """For names whose rank is subgenus: the bare subgenus as uninomial and
     scientific name, from the second name part."""

@@ -1,8 +1,7 @@
 """The six checklist tables, each one lazy plan over the source tables.
 
 No table reads another, so the six plans are independent; inside each, the big
-joins share the key ``tsn`` and the lookup tables are broadcast only behind a
-row-count bound.
+joins share the key ``tsn``.
 """
 
 from __future__ import annotations
@@ -80,26 +79,33 @@ def build_taxon(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         "link": record_link("tsn", link_prefix)})
 
 
-def name_core(tables: Tables) -> DataFrame:
-    """Usable names (they fit a shape and are no database artifact) with their
-    final scientific name and parts, authorship, rank and code; no link flags
-    or status yet. Keeps ``kingdom_id``, ``name_usage`` and ``unaccept_reason``.
+def usable_names(tables: Tables) -> DataFrame:
+    """The names of the Name table: units that fit a shape and are no database
+    artifact, with their name parts. Reads no other table."""
+    units = tables["taxonomic_units"].select(
+        "tsn", "parent_tsn", "kingdom_id", "rank_id", "unit_name1", "unit_name2", "unit_name3",
+        "unit_name4", "complete_name", "name_usage", "unaccept_reason", "taxon_author_id")
+    return split_name_parts(drop_artifact_names(units))
+
+
+def with_scientific_name(names: DataFrame, tables: Tables) -> DataFrame:
+    """Adds ``rank`` and ``scientificName`` to usable names and settles their parts.
 
     Subgenus names are rewritten to the bare subgenus; names directly under a
     subgenus (by the name's own parent, one hop) take it as infrageneric
     epithet, which wins over the first rewrite."""
-    units = tables["taxonomic_units"].select(
-        "tsn", "parent_tsn", "kingdom_id", "rank_id", "unit_name1", "unit_name2", "unit_name3",
-        "unit_name4", "complete_name", "name_usage", "unaccept_reason", "taxon_author_id")
-    shaped = split_name_parts(drop_artifact_names(units))
-    named = join_rank_name(join_authorship(shaped, tables["taxon_authors_lkp"]),
-                           tables["taxon_unit_types"])
+    named = join_rank_name(names, tables["taxon_unit_types"])
     named = (named.withColumn("scientificName", F.col("complete_name"))
              .withColumns(subgenus_rewrite_columns("rank")))
     parents = subgenus_parents(tables["taxonomic_units"])
-    named = (named.join(parents, named.parent_tsn == parents._parent_tsn, "left")
-             .withColumns(inherited_subgenus_columns()))
-    return named.withColumn("code", nomenclatural_code("kingdom_id"))
+    return (named.join(parents, named.parent_tsn == parents._parent_tsn, "left")
+            .withColumns(inherited_subgenus_columns()))
+
+
+def name_core(tables: Tables) -> DataFrame:
+    """Usable names with their final scientific name and parts, authorship and
+    rank; no link flags or status yet."""
+    return with_scientific_name(join_authorship(usable_names(tables), tables["taxon_authors_lkp"]), tables)
 
 
 def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
@@ -116,7 +122,7 @@ def build_name(tables: Tables, link_prefix: str = rules.RECORD_LINK_PREFIX,
         "infragenericEpithet": "infragenericEpithet", "specificEpithet": "specificEpithet",
         "infraspecificEpithet": "infraspecificEpithet",
         "original": F.coalesce(F.col("original"), F.lit(False)),
-        "publishedInID": "publishedInID", "code": "code", "status": "status",
+        "publishedInID": "publishedInID", "code": nomenclatural_code("kingdom_id"), "status": "status",
         "link": record_link("tsn", link_prefix)})
 
 

@@ -15,10 +15,13 @@ from taxaflow.session import shared_dir
 from taxaflow.plans.checklist import BUILDERS
 from taxaflow.sinks.tables import materialize_table
 from taxaflow.sinks.tsv import export_tsv
+from taxaflow.sources.release import latest_release
+from taxaflow.sources.snapshot import load_snapshot
 
 Tables = Mapping[str, DataFrame]
 
 KEY_REPORT = "key_violations"
+METADATA = "metadata"
 
 
 def convert_checklist(tables: Tables, out: str,
@@ -31,7 +34,7 @@ def convert_checklist(tables: Tables, out: str,
 
     The per-name link summary feeds both Taxon and Name; it is computed once
     and checkpointed to the shared checkpoint folder, so the largest source
-    table is scanned and shuffled once.
+    table is scanned once.
 
     Returns one (table, rows) row per table, counted from the written Parquet.
     """
@@ -59,3 +62,19 @@ def convert_checklist(tables: Tables, out: str,
     with ThreadPoolExecutor(max_workers=len(BUILDERS)) as pool:
         counts = list(pool.map(write_one, BUILDERS))
     return reduce(DataFrame.unionByName, counts)
+
+
+def publish_latest_release(spark: SparkSession, root: str, out: str,
+                           prefix: str = rules.RELEASE_DIR_PREFIX) -> DataFrame:
+    """Convert the newest release folder under ``root`` into the checklist package
+    at ``out``, as :func:`convert_checklist` does, and write the release date to
+    ``out/metadata`` as JSON (``released``, ``version`` and ``issued``).
+
+    Returns the row count of each table with the date, ``released``. A root without
+    a release folder is an error."""
+    folder, released = latest_release(spark, root, prefix)
+    counts = convert_checklist(load_snapshot(spark, folder), out)
+    day = F.lit(released.isoformat())
+    spark.range(0, 1, 1, 1).select(day.alias("released"), day.alias("version"), day.alias("issued")).write.mode(
+        "overwrite").json(f"{out.rstrip('/')}/{METADATA}")
+    return counts.withColumn("released", F.lit(released))

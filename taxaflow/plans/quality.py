@@ -17,7 +17,7 @@ from taxaflow.operators.filters import (
 )
 from taxaflow.operators.lookups import distinct_keys
 from taxaflow.plans.checklist import (
-    build_distribution, build_synonym, build_vernacular_name, name_core,
+    build_distribution, build_synonym, build_vernacular_name, usable_names,
 )
 
 Tables = Mapping[str, DataFrame]
@@ -80,6 +80,29 @@ def hierarchy_parent_mismatch(tables: Tables) -> DataFrame:
     return joined.filter(~F.col("tree_parent_tsn").eqNullSafe(F.col("unit_parent_tsn")))
 
 
+def tree_placement_errors(tables: Tables) -> DataFrame:
+    """Tree nodes that cannot belong under their parent, with the reasons as flags:
+    ``rank_not_below``, the node's rank is not lower than its parent's;
+    ``kingdom_differs``; and ``genus_differs``, a name below genus rank stands under
+    a genus, or a name within one, of another genus name. Nodes whose own or parent
+    unit is missing are not judged; an unknown rank raises no flag."""
+    units = tables["taxonomic_units"].select(
+        "rank_id", "kingdom_id", comparison_key("unit_name1").alias("genus"), F.col("tsn").alias("id"))
+    nodes = tables["hierarchy"].select("tsn", "parent_tsn")
+    child, parent = units.alias("child"), units.alias("parent")
+    joined = (nodes.join(child, F.col("tsn") == F.col("child.id"))
+              .join(parent, F.col("parent_tsn") == F.col("parent.id")))
+    within_genus = ((F.col("child.rank_id") > rules.GENUS_RANK_ID)
+                    & (F.col("parent.rank_id") >= rules.GENUS_RANK_ID))
+    flags = {
+        "rank_not_below": F.col("child.rank_id") <= F.col("parent.rank_id"),
+        "kingdom_differs": ~F.col("child.kingdom_id").eqNullSafe(F.col("parent.kingdom_id")),
+        "genus_differs": within_genus & ~F.col("child.genus").eqNullSafe(F.col("parent.genus")),
+    }
+    judged = joined.select("tsn", "parent_tsn", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+    return judged.filter("rank_not_below or kingdom_differs or genus_differs")
+
+
 def extinct_not_taxa(tables: Tables) -> DataFrame:
     """Extinct-list ids that are no tree node, so the extinct flag cannot reach
     them; ``is_unit`` tells whether the id is a name at all."""
@@ -171,7 +194,7 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
     publication, a Synonym's taxon and name, and the taxon of Distribution and
     VernacularName rows. Every check is an anti join on the referenced key."""
     taxon_ids = tables["hierarchy"].select(F.col("tsn").alias("_id"))
-    name_rows = name_core(tables).select("tsn")
+    name_rows = usable_names(tables).select("tsn")
     name_ids = name_rows.select(F.col("tsn").alias("_id"))
     reference_ids = tables["publications"].select(F.col("publication_id").alias("_id"))
 

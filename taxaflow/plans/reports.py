@@ -12,12 +12,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window, functions as F
 
 from taxaflow import rules
+from taxaflow.functions.names import nomenclatural_code
 from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import filter_accepted_usage
+from taxaflow.operators.lookups import flag_extinct, join_rank_name
 from taxaflow.operators.names import map_name_status
 from taxaflow.plans.checklist import (
-    build_distribution, build_synonym, build_vernacular_name, name_core, taxon_core,
+    build_distribution, build_reference, build_synonym, build_vernacular_name, name_core,
+    taxon_core, usable_names, with_scientific_name,
 )
+from taxaflow.plans.tree import classification_paths
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,7 +37,9 @@ def usage_reason_combinations(tables: Tables) -> DataFrame:
 
 def names_per_rank(tables: Tables) -> DataFrame:
     """Name rows per nomenclatural code and rank."""
-    return name_core(tables).groupBy("code", "rank").agg(F.count(F.lit(1)).alias("names"))
+    ranked = join_rank_name(usable_names(tables), tables["taxon_unit_types"])
+    return ranked.groupBy(nomenclatural_code("kingdom_id").alias("code"), "rank").agg(
+        F.count(F.lit(1)).alias("names"))
 
 
 def taxa_per_kingdom_rank(tables: Tables) -> DataFrame:
@@ -146,7 +152,7 @@ def taxon_with_name(tables: Tables) -> DataFrame:
 def synonym_name_pairs(tables: Tables) -> DataFrame:
     """Every Synonym row with its own and its accepted scientific name."""
     synonyms = build_synonym(tables).select("ID", "taxonID", "nameID")
-    names = name_core(tables).select(F.col("tsn").alias("ID"), "scientificName")
+    names = with_scientific_name(usable_names(tables), tables).select(F.col("tsn").alias("ID"), "scientificName")
     own = names.select(F.col("ID").alias("nameID"), F.col("scientificName").alias("synonym_name"))
     acc = names.select(F.col("ID").alias("taxonID"), F.col("scientificName").alias("accepted_name"))
     return (synonyms.join(own, "nameID", "left").join(acc, "taxonID", "left")
@@ -195,9 +201,54 @@ def unmapped_status_combinations(tables: Tables) -> DataFrame:
     """(kingdom, loose usage, loose reason) combinations of Name rows that no
     status rule covers, with the number of names left without a status: the
     work list for maintaining the rules."""
-    names = name_core(tables).select("kingdom_id", "name_usage", "unaccept_reason")
+    names = usable_names(tables).select("kingdom_id", "name_usage", "unaccept_reason")
     unmapped = map_name_status(names).filter(F.col("status").isNull())
     return unmapped.groupBy(
         "kingdom_id", comparison_key("name_usage").alias("usage_key"),
         comparison_key("unaccept_reason").alias("reason_key")).agg(
         F.count(F.lit(1)).alias("names"))
+
+
+def family_area_richness(tables: Tables) -> DataFrame:
+    """Accepted species, and the extinct ones among them, per family and area.
+
+    A species counts once in each of its areas, and under the NULL area when it has
+    none; one outside any family counts under the NULL family."""
+    units = tables["taxonomic_units"].select("tsn", "rank_id", "name_usage", "complete_name")
+    species = filter_accepted_usage(units.filter(F.col("rank_id") == rules.SPECIES_RANK_ID))
+    placed = classification_paths(tables).select("tsn", "family_tsn").join(species.select("tsn"), "tsn")
+    areas = build_distribution(tables).select(
+        F.col("taxonID").alias("tsn"), comparison_key("area").alias("area_key")).distinct()
+    counted = (flag_extinct(placed, tables["extinct"]).join(areas, "tsn", "left")
+               .groupBy("family_tsn", "area_key")
+               .agg(F.count(F.lit(1)).alias("species"), F.count_if("extinct").alias("extinct_species")))
+    families = units.select(F.col("tsn").alias("family_tsn"), F.col("complete_name").alias("family"))
+    return counted.join(families, "family_tsn", "left").select(
+        "family_tsn", "family", "area_key", "species", "extinct_species")
+
+
+def taxon_profiles(tables: Tables) -> DataFrame:
+    """One self-contained record per taxon, to load into a search index: its name,
+    authorship, rank and extinct flag, and sorted arrays without repeats of its
+    ``synonyms``, ``vernaculars``, ``areas`` and ``references``.
+
+    The parts of all four arrays are gathered in one grouping by taxon, so each
+    taxon's details are shuffled once."""
+    names = with_scientific_name(usable_names(tables), tables)
+    synonyms = build_synonym(tables).select(F.col("taxonID").alias("ID"), F.col("nameID").alias("tsn")).join(
+        names.select("tsn", F.col("scientificName").alias("synonyms")), "tsn").drop("tsn")
+    vernaculars = build_vernacular_name(tables).select(
+        F.col("taxonID").alias("ID"), F.struct("name", "language").alias("vernaculars"))
+    areas = build_distribution(tables).select(F.col("taxonID").alias("ID"), F.col("area").alias("areas"))
+    cited = tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB")).select(
+        "tsn", F.col("documentation_id").alias("ID")).distinct()
+    references = cited.join(build_reference(tables), "ID").select(
+        F.col("tsn").alias("ID"), F.struct("ID", "author", "title", "year").alias("references"))
+    parts = synonyms
+    for more in (vernaculars, areas, references):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    lists = ("synonyms", "vernaculars", "areas", "references")
+    gathered = parts.groupBy("ID").agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in lists])
+    return taxon_with_name(tables).join(gathered, "ID", "left").select(
+        "ID", "extinct", "scientificName", "authorship", "rank",
+        *[F.coalesce(c, F.array().cast(gathered.schema[c].dataType)).alias(c) for c in lists])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -31,3 +32,20 @@ def read_with_release_date(spark: SparkSession, path: str, table: str, fmt: str
     raw = raw_reader(spark, path, fmt, table, **options)
     stamp = release_date_from_path(F.col("_metadata.file_path"), prefix).alias(column)
     return raw.select(*typed_columns(table, fmt), stamp)
+
+
+def latest_release(spark: SparkSession, root: str,
+                   prefix: str = rules.RELEASE_DIR_PREFIX) -> tuple[str, dt.date]:
+    """The release folder directly under ``root`` with the latest date, and that date.
+
+    Folders are found by listing their files, none of which is read, so tables
+    without rows count too. Names that are no calendar date are ignored."""
+    root = root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{root}/{prefix}{'[0-9]' * 6}").select("path"))
+    name = F.regexp_extract("path", f"^.*/({re.escape(prefix)}[0-9]{{6}})/", 1)
+    dated = files.select(release_date_from_path("path", prefix).alias("released"), name.alias("name"))
+    latest = dated.filter("released is not null").agg(F.max(F.struct("released", "name")).alias("latest")).first().latest
+    if latest is None:
+        raise ValueError(f"no release folder {prefix}MMDDYY under {root}")
+    return f"{root}/{latest.name}", latest.released

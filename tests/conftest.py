@@ -11,6 +11,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from taxaflow.schemas import SOURCE_TABLES
 from taxaflow.session import local_session
@@ -44,6 +45,8 @@ def duck_over(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(value):
+    if isinstance(value, Row):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
