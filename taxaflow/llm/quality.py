@@ -88,7 +88,7 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
     """
     names = list(statistics())
     rows = settle(labelled.where("label in (0, 1)").select(
-        F.col("label").cast("double").alias("label"), *[c.alias(n) for n, c in statistics().items()]).coalesce(4))
+        F.col("label").cast("double").alias("label"), *[c.alias(n) for n, c in statistics().items()])).coalesce(4)
     n, ones = rows.agg(F.count("*"), F.sum("label")).first()
     if not n or ones in (0, n):
         return RuleModel(0.0 if not n else 20.0 if ones else -20.0, ())
@@ -105,10 +105,11 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
     """Texts and labels (text, label) of up to `most` labelled documents that are not
-    held out, chosen by the hash of their doc_id."""
+    held out, chosen by the hash of their doc_id. Their ids, at most `most`, are
+    broadcast, so no text is shuffled."""
     chosen = labels.where(~held_out("doc_id") & F.col("quality").isNotNull()).select(
         "doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def held_out(doc_id: str, parts: int = 5, part: int = 0) -> Column:
