@@ -1,9 +1,10 @@
 """Score texts with a class-based bigram language model.
 
 Frequent words are put into classes by exchange clustering: in each sweep, words move to
-the class that makes the training text most likely. A word's probability is that of its
-class after the previous word's class, times that of the word within its class. All
-other words, seen or not, share one class, in which they are told apart by their counts.
+the class that makes the training text most likely. Then every other word of the training
+text gets the class that suits the classes of its neighbours best. A word's probability is
+that of its class after the previous word's class, times that of the word within its class.
+Words that were never seen take the class with the most distinct words.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, functions as F
 
 from taxaflow.llm.components import settle
 from taxaflow.llm.words import SPACES, blocks, word_hashes
 
 #: Words that make up at least one in so many tokens are sent to every task, and those
-#: of one in CLUSTERED are put into classes. There can be no more words than that.
+#: of one in CLUSTERED take part in the exchange. There can be no more words than that.
 FREQUENT, CLUSTERED = 1 << 18, 1 << 13
 #: Tokens that a task counts before it passes sums on.
 COUNTED = 4_000_000
@@ -62,11 +64,12 @@ def _summed(batches: Iterator[pa.RecordBatch], keys, names: list[str]) -> Iterat
 
 @dataclass
 class ClassModel:
-    """Counts of the training tokens, and the classes of the clustered words.
+    """Counts and classes of the training words.
 
     `words` are the frequent words' hashes in ascending order, with their counts and
-    classes; words that are not clustered have the last class. `follow` holds the
-    decimal logarithms of the probabilities of a class (column) after another (row).
+    classes; `table` (hash, n, class) has all others. `follow` holds the decimal
+    logarithms of the probabilities of a class (column) after another (row), and `room`
+    the tokens and distinct words of each class, with one more for words never seen.
     """
 
     n: int
@@ -75,17 +78,13 @@ class ClassModel:
     counts: np.ndarray
     classes: np.ndarray
     follow: np.ndarray
-    class_sizes: np.ndarray
-    rare_distinct: int
+    room: np.ndarray
+    unseen: int
     table: DataFrame
 
     def unigram(self, count):
         return np.log10((count + 1) / (self.n + self.distinct + 1))
 
-    def rare(self) -> int:
-        """Denominator of a word's share of the class of all other words."""
-        return int(self.class_sizes[-1]) + self.rare_distinct + 1
-
 
 def _placed(tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Index of each token in the sorted `words`; their number for the others."""
@@ -103,11 +102,13 @@ def fit(docs: DataFrame, classes: int = 32, sweeps: int = 12) -> ClassModel:
         lambda batches: _summed(batches, lambda tokens: tokens.hashes, ["hash", "n"]), "hash long, n long"
     ).groupBy("hash").agg(F.sum("n").alias("n")))
     n, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = table.where(F.col("n") * FREQUENT >= n).toArrow()
-    words = frequent.column("hash").to_numpy().view(np.uint64)
+    # The end token is always among the clustered words, so each text starts after a class.
+    frequent = table.where((F.col("n") * FREQUENT >= n) & (F.col("hash") != int(_END))).toArrow()
+    ends = table.where(F.col("hash") == int(_END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    words = np.append(frequent.column("hash").to_numpy().view(np.uint64), _END)
     order = np.argsort(words)
-    words, counts = words[order], frequent.column("n").to_numpy()[order]
-    clustered = np.flatnonzero(counts * CLUSTERED >= n)
+    words, counts = words[order], np.append(frequent.column("n").to_numpy(), ends)[order]
+    clustered = np.flatnonzero((counts * CLUSTERED >= n) | (words == _END))
     known, k = spark.sparkContext.broadcast(words[clustered]), len(clustered)
 
     def pairs(tokens: Tokens) -> np.ndarray:
@@ -124,9 +125,156 @@ def fit(docs: DataFrame, classes: int = 32, sweeps: int = 12) -> ClassModel:
         F.struct(after.alias("word"), before.alias("other"), F.lit(0).alias("side"), "n"))).alias("e")
     ).select("e.*").repartition("word"))
     own, follow, sizes = _exchange(neighbours, np.append(counts[clustered], 0), classes, sweeps)
+    others = _best_classes(texts, words[clustered], own, follow, sizes)
     of = np.full(len(words), classes)
     of[clustered] = own[:k]
-    return ClassModel(n, distinct, words, counts, of, follow, sizes, distinct - k, table)
+    known = others.where(F.col("n") * FREQUENT >= n).toArrow()
+    of[_placed(known.column("hash").to_numpy().view(np.uint64), words)] = known.column("class").to_numpy()
+    rare = others.where(F.col("n") * FREQUENT < n)
+    members = np.bincount(of, minlength=classes)
+    for of_class, more in rare.groupBy("class").count().collect():
+        members[of_class] += more
+    joint = _joint(texts, words, of, classes, rare)
+    sizes = joint.sum(axis=0)
+    return ClassModel(n, distinct, words, counts, of, _log_follow(joint), sizes + members + 1,
+                      int(members.argmax()), rare)
+
+
+def _log_follow(joint: np.ndarray) -> np.ndarray:
+    """Log-probabilities of a class after another, from the counts of both in a row."""
+    share = (joint.sum(axis=0) + 1) / (joint.sum() + len(joint))
+    return np.log10((joint + share) / (joint.sum(axis=1, keepdims=True) + 1))
+
+
+def _best_classes(texts: DataFrame, words: np.ndarray, own: np.ndarray, follow: np.ndarray,
+                  sizes: np.ndarray) -> DataFrame:
+    """Every token outside the clustered `words`, with its count and best class: (hash, n, class).
+
+    `own` has the classes of `words` and, last, that of all others. A word's tokens are
+    counted by the classes before and after them, which are few, however frequent it is.
+    """
+    width = len(follow)
+    shared = texts.sparkSession.sparkContext.broadcast((words, own))
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, own = shared.value
+        held, n = [], 0
+
+        def sums():
+            hashes, beside = (np.concatenate(x) for x in zip(*held))
+            order = np.lexsort((beside, hashes))
+            hashes, beside = hashes[order], beside[order]
+            new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (beside[1:] != beside[:-1])))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(hashes[new].view(np.int64)), pa.array(beside[new]),
+                 pa.array(np.diff(np.append(new, len(hashes))))], ["hash", "beside", "n"])
+
+        for batch in batches:
+            for part in blocks(batch):
+                tokens = _tokens(part.column("text"))
+                at = _placed(tokens.hashes, words)
+                other = np.flatnonzero(at == len(words))
+                classes = own[at]
+                # The last token of a block is an end token, so others have both neighbours.
+                before = np.where(other > 0, classes[other - 1], own[_placed(np.array([_END]), words)[0]])
+                held.append((tokens.hashes[other], (before * width + classes[other + 1]).astype(np.int32)))
+                n += len(other)
+                if n >= COUNTED:
+                    yield sums()
+                    held, n = [], 0
+        if n:
+            yield sums()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = batch.column("met")
+            row = np.repeat(np.arange(batch.num_rows), np.asarray(pa.compute.list_value_length(met)))
+            beside, n = (np.asarray(x) for x in met.flatten().flatten())
+            count = lambda side: np.bincount(
+                row * width + side, n, batch.num_rows * width).reshape(batch.num_rows, width)
+            before, after = count(beside // width), count(beside % width)
+            total = before.sum(axis=1)
+            gain = before @ follow + after @ follow.T - total[:, None] * np.log10(sizes + 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("hash"), pa.array(total.astype(np.int64)),
+                 pa.array(gain[:, :-1].argmax(axis=1).astype(np.int32))], ["hash", "n", "class"])
+
+    met = texts.mapInArrow(cells, "hash long, beside int, n long").repartition("hash").groupBy("hash", "beside").agg(
+        F.sum("n").alias("n")).groupBy("hash").agg(F.collect_list(F.struct("beside", "n")).alias("met"))
+    return settle(met.mapInArrow(best, "hash long, n long, class int"))
+
+
+@dataclass
+class Places:
+    """Tokens of a block and their classes; `width` - 1 stands for the class of a rare word.
+
+    `rare` are the positions of the rare words, `previous` the hash before each if that is
+    rare too, or else its own, and `beside` the classes before and after it, as one number.
+    """
+
+    at: np.ndarray
+    before: np.ndarray
+    own: np.ndarray
+    rare: np.ndarray
+    previous: np.ndarray
+    beside: np.ndarray
+
+
+def _places(tokens: Tokens, words: np.ndarray, classes: np.ndarray, width: int) -> Places:
+    at = _placed(tokens.hashes, words)
+    own = np.append(classes, width - 1)[at]
+    before = np.concatenate([classes[_placed(np.array([_END]), words)], own[:-1]])
+    rare = np.flatnonzero(at == len(words))
+    previous = tokens.hashes[np.where(before[rare] == width - 1, rare - 1, rare)]
+    return Places(at, before, own, rare, previous, (before[rare] * width + own[rare + 1]).astype(np.int32))
+
+
+def _with_classes(rare: DataFrame, table: DataFrame, width: int, unseen: int) -> DataFrame:
+    """Add to rare tokens (hash, previous, beside) their count and class, and the classes
+    `before` and `after` them; `after` is `width` - 1 if the next token is rare too."""
+    earlier = table.select(F.col("hash").alias("previous"), F.col("class").alias("earlier"))
+    before = F.expr(f"int(beside div {width})")
+    # Only words after another rare one are moved a second time.
+    alone = rare.where("previous = hash").join(table, "hash", "left").withColumn("earlier", F.col("class"))
+    chained = rare.where("previous <> hash").join(table, "hash", "left").join(earlier, "previous", "left")
+    return alone.drop("previous").unionByName(chained.drop("previous")).withColumns({
+        "n": F.coalesce("n", F.lit(0)), "class": F.coalesce("class", F.lit(unseen)),
+        "before": F.when(before < width - 1, before).otherwise(F.coalesce("earlier", F.lit(unseen))),
+        "after": F.expr(f"int(beside % {width})")})
+
+
+def _joint(texts: DataFrame, words: np.ndarray, of: np.ndarray, classes: int, table: DataFrame) -> np.ndarray:
+    """How often each class (column) comes after another (row), over all tokens."""
+    width = classes + 1
+    shared = texts.sparkSession.sparkContext.broadcast((words, of))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["hash", "previous", "beside", "times"]
+        total = np.zeros(width * width, np.int64)
+        for batch in batches:
+            for part in blocks(batch):
+                tokens = _tokens(part.column("text"))
+                found = _places(tokens, *shared.value, width)
+                total += np.bincount(found.before * width + found.own, minlength=width * width)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tokens.hashes[found.rare].view(np.int64)), pa.array(found.previous.view(np.int64)),
+                     pa.array(found.beside), pa.array(np.ones(len(found.rare), np.int64))], names)
+        # Pairs without a rare word need no look-up: they are passed on as sums, as end tokens.
+        sums = np.flatnonzero(total.reshape(width, width)[:-1, :-1])
+        pair = sums // classes * width + sums % classes
+        none = pa.array(np.full(len(pair), _END).view(np.int64))
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(pair.astype(np.int32)), pa.array(total[pair])], names)
+
+    met = _with_classes(texts.mapInArrow(run, "hash long, previous long, beside int, times long"), table, width, 0)
+    joint = np.zeros((width, width))
+    for summed, before, own, after, n in met.groupBy(
+            (F.col("hash") == int(_END)).alias("summed"), "before", "class", "after").agg(F.sum("times")).collect():
+        if summed:
+            joint[before, after] += n
+        else:
+            joint[before, own] += n
+            joint[own, after] += n
+    return joint[:-1, :-1]
 
 
 def _exchange(neighbours: DataFrame, counts: np.ndarray, classes: int, sweeps: int):
@@ -144,8 +292,7 @@ def _exchange(neighbours: DataFrame, counts: np.ndarray, classes: int, sweeps: i
         joint = np.zeros((classes + 1, classes + 1))
         np.add.at(joint, own, beside[:, 1])
         sizes = joint.sum(axis=0)
-        share = (sizes + 1) / (sizes + 1).sum()
-        follow = np.log10((joint + share) / (joint.sum(axis=1, keepdims=True) + 1))
+        follow = _log_follow(joint)
         if sweep == sweeps:
             return own, follow, sizes
         gain = beside[:, 1] @ follow.T + beside[:, 0] @ follow - beside[:, 1].sum(axis=1)[:, None] * np.log10(sizes + 1)
@@ -177,50 +324,48 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     seen in training), base_score (decimal log-probability by smoothed word counts
     alone) and score (by the class model). Null and empty texts are an end token only.
     """
+    width = len(model.follow) + 1
+    # Terms that need a rare word's class or count are 0 here and added afterwards.
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.words, np.append(model.counts, 0), np.append(model.classes, len(model.follow) - 1), model.follow,
-         np.append(_within(model), 0.0), np.append(model.unigram(model.counts), 0.0)))
+        (model.words, model.classes, np.append(model.counts > 0, False), np.pad(model.follow, (0, 1)),
+         np.append(np.log10((model.counts + 1) / model.room[model.classes]), 0.0),
+         np.append(model.unigram(model.counts), 0.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, classes, follow, within, unigram = shared.value
-        end = classes[_placed(np.array([_END]), words)[0]]
+        words, classes, seen, follow, within, unigram = shared.value
         for batch in batches:
             for part in blocks(batch):
                 tokens = _tokens(part.column("text"))
-                at = _placed(tokens.hashes, words)
-                own = classes[at]
-                before = np.concatenate([[end], own[:-1]])
-                before[tokens.first[:-1]] = end
+                found = _places(tokens, words, classes, width)
                 starts = tokens.first[:-1]
-                rare = at == len(words)
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))])
+                ends = pa.array(np.searchsorted(found.rare, tokens.first).astype(np.int32))
+                listed = lambda values: pa.ListArray.from_arrays(ends, pa.array(values))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("row"), pa.array(np.diff(tokens.first), pa.int64()),
-                    pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(unigram[at], starts)),
-                    pa.array(np.add.reduceat(follow[before, own] + within[at], starts)),
-                    pa.ListArray.from_arrays(ends.astype(np.int32), tokens.hashes[rare].view(np.int64)),
-                ], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    pa.array(np.add.reduceat(seen[found.at].astype(np.int64), starts)),
+                    pa.array(np.add.reduceat(unigram[found.at], starts)),
+                    pa.array(np.add.reduceat(follow[found.before, found.own] + within[found.at], starts)),
+                    listed(tokens.hashes[found.rare].view(np.int64)), listed(found.previous.view(np.int64)),
+                    listed(found.beside),
+                ], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "hash", "previous", "beside"])
 
     scored = settle(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "row", F.monotonically_increasing_id()).mapInArrow(
-        run, "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
-    count = F.coalesce("n", F.lit(0))
-    share = lambda size: F.sum(F.log10((count + 1) / F.lit(float(size))))
-    rest = (scored.select("row", F.explode("rare").alias("hash"))
-            .join(model.table.where(F.col("n") * FREQUENT < model.n), "hash", "left")
-            .groupBy("row").agg(F.count("n").alias("known"), share(model.n + model.distinct + 1).alias("base"),
-                                share(model.rare()).alias("within")))
+        run, "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
+             "hash array<long>, previous array<long>, beside array<int>"))
+    follow = F.lit(np.pad(model.follow, (0, 1)).ravel().tolist())
+    room = F.lit(model.room.astype(float).tolist())
+    after = lambda first, second: F.get(follow, F.col(first) * width + F.col(second))
+    rare = _with_classes(scored.select("row", F.inline(F.arrays_zip("hash", "previous", "beside"))),
+                         model.table, width, model.unseen)
+    rest = rare.groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("known"),
+        F.sum(F.log10((F.col("n") + 1) / F.lit(float(model.n + model.distinct + 1)))).alias("base"),
+        F.sum(after("before", "class") + after("class", "after")
+              + F.log10((F.col("n") + 1) / F.get(room, F.col("class")))).alias("classed"))
     add = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "within"))
-
-
-def _within(model: ClassModel) -> np.ndarray:
-    """Log-probability of each frequent word within its class."""
-    others = model.classes == len(model.follow) - 1
-    return np.where(others, np.log10((model.counts + 1) / model.rare()),
-                    np.log10(model.counts / np.maximum(model.class_sizes[model.classes], 1)))
+    return scored.drop("hash", "previous", "beside").join(rest, "row", "left").select(
+        "doc_id", "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "classed"))
 
 
 def held_out(doc_id: str, parts: int = 7, part: int = 2) -> Column:

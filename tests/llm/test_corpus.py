@@ -166,6 +166,30 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert all(r.score > r.base_score and r.n_tokens == r.n_known == 61 for r in rows)
 
 
+def test_words_outside_the_exchange_learn_the_class_of_their_neighbours(spark, monkeypatch):
+    # Each rare word stands among the words of one tongue, sometimes next to another rare one.
+    monkeypatch.setattr(class_lm, "CLUSTERED", 200)
+    monkeypatch.setattr(class_lm, "FREQUENT", 500)
+    draw, texts = random.Random(6), []
+    for i in range(600):
+        tongue = "ab"[i % 2]
+        words = [f"{tongue}{draw.randrange(20)}" for _ in range(30)]
+        words[9] = f"{tongue}rare{i // 2 % 60}"
+        words[19:21] = f"{tongue}rare{i // 2 % 50}", f"{tongue}mid{i // 2 % 5}"
+        words[24:26] = f"{tongue}rare{i // 2 % 40}", f"{tongue}rare{i // 2 % 30}"
+        texts.append((i, " ".join(words)))
+    model = class_lm.fit(table(spark, texts), classes=3)
+    assert model.table.count() > 60 and model.table.agg(F.max("class")).first()[0] < 3
+    lead = {tongue: " ".join(f"{tongue}{i}" for i in range(8)) for tongue in "ab"}
+    tries = [(0, f"{lead['a']} arare3 {lead['a']}"), (1, f"{lead['a']} brare3 {lead['a']}"),
+             (2, f"{lead['a']} arare3 arare4"), (3, f"{lead['a']} brare3 brare4")]
+    found = {r.doc_id: r for r in class_lm.score(table(spark, tries), model).collect()}
+    assert all(r.n_known == r.n_tokens for r in found.values())
+    assert found[0].score > found[1].score + 1 and found[2].score > found[3].score + 1
+    # The classes' counts cover every token once.
+    assert model.room.sum() == model.n + model.distinct + 3
+
+
 def test_rollup_adds_deltas_and_replays_batches(spark, tmp_path):
     ranks = tmp_path / "bytes.tiktoken"
     import base64
