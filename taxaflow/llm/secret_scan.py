@@ -8,12 +8,16 @@ characters, keyboard walks and single characters; dynamic programming finds it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import log10
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from taxaflow.llm.components import settle
 
 #: Kinds of spans, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -27,7 +31,12 @@ _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_ -]?key)"""
     r"""["']?(?:\s*[:=]\s*|\s+is\s+)["'<]?([^\s"'<>]{8,})""", re.I | re.A)
 
-#: Frequent parts of passwords, the most frequent first.
+#: At most so many words of the corpus are known when values are rated.
+DICTIONARY = 1 << 17
+#: Shorter words would turn up in random characters by chance.
+_WORD = re.compile(r"\b[^\W\d_]{3,32}\b")
+
+#: Frequent parts of passwords, the most frequent first. Prose has few of them.
 COMMON_WORDS = (
     "password", "pass", "admin", "welcome", "login", "letmein", "monkey", "dragon", "master", "love",
     "secret", "hello", "sunshine", "princess", "football", "baseball", "shadow", "user", "test", "guest",
@@ -45,7 +54,22 @@ def _next_to(a: str, b: str) -> bool:
     return a != b and abs(row - other) <= 1 and abs(at - to) <= 1
 
 
-def log_guesses(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
+class Ranks(NamedTuple):
+    """Rank of each known word, from 1, and the length of the longest."""
+
+    of: dict[str, int]
+    longest: int
+
+
+def ranked(words: Sequence[str]) -> Ranks:
+    """Rank words that are listed by falling frequency; a repeated one by its first place."""
+    return Ranks({word: rank for rank, word in reversed(list(enumerate(words, 1)))}, max(map(len, words), default=0))
+
+
+_ranked_once = lru_cache(maxsize=4)(ranked)
+
+
+def log_guesses(value: str, words: Sequence[str] | Ranks = COMMON_WORDS) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation needs.
 
     A word costs its rank, doubled if it has capitals; a date the days of 200 years; a
@@ -53,7 +77,7 @@ def log_guesses(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
     each step; any other character one of its class. Repeats and walks are taken at
     full length. The time grows with the length of the value alone.
     """
-    ranks, longest = _ranks(tuple(words))
+    ranks, longest = words if isinstance(words, Ranks) else _ranked_once(tuple(words))
     low = value.lower()
     best = [0.0] * (len(value) + 1)
     dates = {}
@@ -80,12 +104,34 @@ def log_guesses(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
     return best[-1]
 
 
-@lru_cache(maxsize=4)
-def _ranks(words: tuple[str, ...]) -> tuple[dict[str, int], int]:
-    return {word: rank for rank, word in enumerate(words, 1)}, max(map(len, words), default=0)
-
+def corpus_words(docs: DataFrame, most: int = DICTIONARY) -> list[str]:
+    """Words of `docs` (text) by falling number of documents they occur in, at most `most`.
 
-def find_secrets(text: str | None, least: float, words: Sequence[str]) -> list[tuple[str, int, int]]:
+    Words are lower-cased runs of 3 to 32 letters. Values in a credential's place are
+    not counted, nor are words of a single document, so that no secret makes itself
+    known. Of words that are equally frequent, all are listed or none.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = Counter()
+            for text in batch.column("text"):
+                seen.update(set(_WORD.findall(_CONTEXT.sub(" ", text.as_py() or "").lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
+                                             ["word", "n"])
+
+    counts = settle(docs.select("text").mapInArrow(run, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    least, listed = None, 0
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (listed := listed + words) > most:
+            break
+        least = n
+    if least is None:
+        return []
+    return [word for _, word in sorted((-row.n, row.word) for row in counts.where(F.col("n") >= least).collect())]
+
+
+def find_secrets(text: str | None, least: float, words: Sequence[str] | Ranks) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of one text, in code points, by start and kind."""
     text = text or ""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -101,21 +147,25 @@ def find_secrets(text: str | None, least: float, words: Sequence[str]) -> list[t
 
 
 def scan_secrets(docs: DataFrame, least_log_guesses: float = 10.0,
-                 words: Sequence[str] = COMMON_WORDS) -> DataFrame:
+                 words: Sequence[str] | None = None) -> DataFrame:
     """Find secrets in the whole texts of `docs` (doc_id, text): (doc_id, spans).
 
     Spans are structs of kind, start and end (exclusive), in code points. `assign` is a
     credential's name with a value of 8 or more characters, `access` an access key id
     of 16 or more, `hex` a run of 32 or more hex digits. `guess` is any other value in
-    a credential's place that takes at least 10^least_log_guesses guesses. Null and
-    empty texts have no spans; repeated rows are each scanned; other columns are ignored.
+    a credential's place that takes at least 10^least_log_guesses guesses, knowing `words`,
+    the most frequent first; by default, COMMON_WORDS and then those of `docs` itself. Null
+    and empty texts have no spans; repeated rows are each scanned; other columns are ignored.
     """
+    known = docs.sparkSession.sparkContext.broadcast(
+        [*COMMON_WORDS, *corpus_words(docs)] if words is None else list(words))
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = ranked(known.value)
         for batch in batches:
             found = [[dict(zip(("kind", "start", "end"), one)) for one in
-                      find_secrets(text.as_py(), least_log_guesses, words)] for text in batch.column("text")]
+                      find_secrets(text.as_py(), least_log_guesses, ranks)] for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(span))],
                                              ["doc_id", "spans"])
 

@@ -16,7 +16,7 @@ from taxaflow.llm.decontaminate import contamination
 from taxaflow.llm.fingerprints import as_text, likeness, next_lower, winnow, with_next
 from taxaflow.llm.mixing import mix, mixed_documents
 from taxaflow.llm.near_dedup import near_duplicates
-from taxaflow.llm.secret_scan import find_secrets, log_guesses, scan_secrets
+from taxaflow.llm.secret_scan import corpus_words, find_secrets, log_guesses, scan_secrets
 from taxaflow.llm.sharding import assign_shards, jump_hash
 from taxaflow.llm.token_rollup import commit_batch, token_totals
 from taxaflow.llm.warc import read_archive, resolve_revisits, write_archive
@@ -148,6 +148,17 @@ def test_guess_costs_and_spans():
                      ("hex", "0f" * 20)]
 
 
+def test_words_of_the_corpus_are_easy_to_guess(spark):
+    # Made-up prose and made-up credentials; the second one stands in two documents.
+    prose = ["Login fails if the password is incorrect.", "An incorrect link was generated here",
+             "the token is generated. Then an incorrect, generated link follows", "password is qzxvkjwpyhg", "password is qzxvkjwpyhg"]
+    docs = table(spark, list(enumerate(prose)))
+    assert "generated" in corpus_words(docs)
+    assert "qzxvkjwpyhg" not in corpus_words(docs) and len(corpus_words(docs, 1)) <= 1
+    found = {r.doc_id: [span.kind for span in r.spans] for r in scan_secrets(docs).collect()}
+    assert found == {0: [], 1: [], 2: [], 3: ["guess"], 4: ["guess"]}
+
+
 def test_rules_tell_held_out_junk_from_prose(spark):
     junk = lambda i: prose(50, i).replace(" ", "%% ").upper()
     rows = [(i, prose(50 + i % 9, i) + "." if i % 3 else junk(i), int(i % 3 > 0)) for i in range(400)]
