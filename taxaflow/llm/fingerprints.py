@@ -1,9 +1,9 @@
 """Document fingerprints by winnowing, in built-in column functions only.
 
-A text is cut into pieces of at most four characters, never across white space. Every
-run of PIECES pieces is hashed, and of every WINDOW hashes in a row the least is kept,
-the rightmost one if several are equal, together with its position. Two texts that
-share a passage of WINDOW + PIECES - 1 pieces are sure to share a kept hash.
+White space is left out. The GRAM characters from every character on are hashed, and of
+every WINDOW hashes in a row the least is kept, the rightmost one if several are equal,
+together with its position. Two texts that share a passage of WINDOW + GRAM - 1
+characters, wherever it starts in each, are sure to share a kept hash.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from taxaflow.llm.components import settle
 from taxaflow.session import scratch_path
 
-#: Both are powers of two, as runs and windows are built by doubling.
-PIECES, WINDOW = 4, 8
+#: WINDOW is a power of two, as windows are built by doubling.
+GRAM, WINDOW = 8, 8
 _POSITIONS = (1 << 31) - 1
 
 
@@ -41,13 +41,14 @@ def winnow(text: Column) -> Column:
     """The kept hashes of a text as an array of longs: hash in the upper half, and in
     the lower half 2^31 - 1 less the position, so that ties go to the rightmost.
 
-    A text of fewer pieces than a run has one hash, of all its pieces. Null, empty and
-    blank texts have the hash of no pieces.
+    Positions count the characters that are not white space. A text of fewer than GRAM
+    of them has one hash, of them all; null, empty and blank texts have that of no text.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]{1,4}"), F.lit(0))
-    pieces = _let(pieces, lambda own: F.when(F.size(own) > 0, own).otherwise(F.array(F.lit(""))))
-    runs = _full(_doubled(pieces, PIECES, lambda a, b: F.hash(a, b)), PIECES)
-    placed = F.transform(runs, lambda run, at: F.shiftleft(run.cast("long"), 32) + (_POSITIONS - at))
+    solid = F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\x0c\r", "")
+    # The look-ahead takes GRAM characters, the match itself moves on by one.
+    grams = F.regexp_extract_all(solid, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    grams = _let(grams, lambda own: F.when(F.size(own) > 0, own).otherwise(F.array(solid)))
+    placed = F.transform(grams, lambda gram, at: F.shiftleft(F.hash(gram).cast("long"), 32) + (_POSITIONS - at))
     return F.array_distinct(_full(_doubled(placed, WINDOW, lambda a, b: F.least(a, b)), WINDOW))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taxaflow.llm import class_lm, near_dedup, quality
 from taxaflow.llm.components import connected_components
 from taxaflow.llm.decontaminate import contamination
-from taxaflow.llm.fingerprints import as_text, likeness, next_lower, winnow, with_next
+from taxaflow.llm.fingerprints import GRAM, WINDOW, as_text, likeness, next_lower, winnow, with_next
 from taxaflow.llm.mixing import mix, mixed_documents
 from taxaflow.llm.near_dedup import near_duplicates
 from taxaflow.llm.secret_scan import corpus_words, find_secrets, log_guesses, scan_secrets
@@ -120,6 +120,17 @@ def test_winnowing_keeps_a_hash_of_every_shared_passage(spark):
     assert all(":" in r[0] for r in kept.select(as_text(F.col("kept"))).collect())
 
 
+def test_winnowing_finds_passages_at_any_offset_without_spaces(spark):
+    draw = random.Random(8)
+    signs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    passage = signs(GRAM + WINDOW - 1)
+    docs = [(i, signs(40 + i) + passage + signs(30)) for i in range(5)]
+    kept = table(spark, docs).select("doc_id", winnow(F.col("text")).alias("kept"))
+    pairs = kept.alias("a").join(kept.alias("b"), F.expr("a.doc_id < b.doc_id")).select(
+        likeness(F.col("a.kept"), F.col("b.kept")).alias("near")).collect()
+    assert len(pairs) == 10 and all(r.near > 0 for r in pairs)
+
+
 def test_next_lower_id_over_sparse_ids(spark):
     ids = sorted({random.Random(1).randrange(2**60) for _ in range(50)} | {5, 6, 2**18, 2**18 + 1})
     found = {r.key: r.next for r in next_lower(spark.createDataFrame([(i,) for i in ids], "key long")).collect()}
