@@ -21,8 +21,9 @@ from taxaflow.llm.components import settle
 #: Nodes of a source at each level of the reduction tree.
 TREE = (1024, 32, 1)
 #: Documents above the first share of their source's target are rounded first. Each
-#: further group makes up for what the larger ones took too much or too little.
-LARGE = (1 / 8, 1 / 64, -1.0)
+#: further group makes up for what the larger ones took too much or too little. The last
+#: group has no lower bound, so it also holds the blank texts of a source without words.
+LARGE = (1 / 8, 1 / 64, None)
 
 
 def n_words() -> Column:
@@ -130,7 +131,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     done = None
     above = None
     for bound in LARGE:
-        units = aimed.where(words > F.col("target") * bound)
+        units = aimed if bound is None else aimed.where(words > F.col("target") * bound)
         units = units if above is None else units.where(words <= F.col("target") * above)
         if done is None:
             units = units.withColumns({"taken": F.lit(0), "seen": F.lit(0)})

@@ -100,6 +100,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed_documents(frame).count() == sum(r.copies for r in found)
 
 
+def test_mix_lists_documents_of_sources_without_words(spark):
+    blank = [(1, None, "a"), (2, "", "a"), (3, " \n", None)]
+    for docs in (blank, [*blank, (4, "some words", "b")]):
+        found = mix(table(spark, docs, "doc_id long, text string, source string")).collect()
+        assert sorted(r.doc_id for r in found) == [row[0] for row in docs]
+        assert all(r.copies == 0 for r in found if r.doc_id < 4)
+
+
 def test_shards_are_gapless_and_grow_by_moves_to_the_new_one(spark):
     rows = assign_shards(spark.range(5000).withColumnRenamed("id", "doc_id"), 7).withColumn(
         "grown", jump_hash(F.col("doc_id"), 8)).collect()
