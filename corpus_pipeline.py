@@ -27,10 +27,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.with_score(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row, `_row`. It is written, so it stays the same
+    however often the table is read. Ids of documents can repeat or be missing."""
+    path = scratch_path(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    copies = near_duplicates(docs, shingle=5, similarity=0.8).where("not kept")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group that shares 80 % of its five-word shingles: that with the
+    smallest doc_id, or any one of several such rows."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, similarity=0.8)
+    first = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

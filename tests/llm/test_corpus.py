@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxaflow.llm import class_lm, near_dedup, quality
 from taxaflow.llm.components import connected_components
 from taxaflow.llm.decontaminate import contamination
@@ -71,6 +72,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert found == brute_groups(texts, 3, 0.85)
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rows = [(7, prose(60, 1)), (7, prose(60, 1)), (3, prose(60, 1)), (None, prose(60, 1)),
+            (None, prose(60, 2)), (None, prose(60, 2)), (7, prose(60, 3))]
+    kept = corpus_pipeline.keep_distinct(spark, table(spark, rows), "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[2], rows[4], rows[6]} and len(kept) == 3
+
+
 def test_connected_components_of_a_long_path_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 300)] + [(7, None)]
     found = {r.node: r.component for r in connected_components(table(spark, edges, "a long, b long")).collect()}
