@@ -48,8 +48,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in which no ten consecutive words of a benchmark item occur."""
-    hits = contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    hits = contamination(rows.select(F.col("_row").alias("doc_id"), "text"),
+                         spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
+    return rows.join(hits.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

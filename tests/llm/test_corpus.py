@@ -96,6 +96,14 @@ def test_contamination_finds_whole_windows_only(spark):
                      5: (0, 0, []), 6: (0, 0, [])}
 
 
+def test_pipeline_removes_exactly_the_contaminated_rows(spark, tmp_path):
+    item = prose(20, 5)
+    table(spark, [(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "x " + item), (None, prose(30, 6)), (4, item), (4, prose(30, 7))]
+    kept = corpus_pipeline.keep_uncontaminated(spark, table(spark, rows), str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {rows[1], rows[3]} and len(kept) == 2
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = [(i, prose(5 + i % 60, i), "abc"[min(i % 5, 2)]) for i in range(600)]
     frame = table(spark, docs, "doc_id long, text string, source string")
