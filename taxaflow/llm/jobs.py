@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from taxaflow.llm import class_lm, quality
 from taxaflow.llm.decontaminate import contamination
 from taxaflow.llm.fingerprints import as_text, likeness, winnow, with_next
+from taxaflow.llm.infill import fill_in_middle, restored
 from taxaflow.llm.mixing import mix
 from taxaflow.llm.near_dedup import near_duplicates
+from taxaflow.llm.quality_rules import judge
 from taxaflow.llm.secret_scan import scan_secrets
 from taxaflow.llm.sharding import assign_shards, jump_hash
+from taxaflow.llm.term_audit import source_divergence
 from taxaflow.llm.warc import read_archive, resolve_revisits, write_archive
 from taxaflow.session import scratch_path
 
@@ -104,3 +107,23 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return class_lm.score(docs, model).select(
         "doc_id", class_lm.held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, and the texts rebuilt from them."""
+    made = fill_in_middle(_table(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms typical of each."""
+    return source_divergence(_table(spark, root, "documents"), least_docs=10, top=10)
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it passes all quality rules."""
+    judged = judge(_table(spark, root, "documents"),
+                   reported=("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed)
