@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from taxaflow.llm.components import settle
 from taxaflow.llm.words import blocks, byte_class
+from taxaflow.session import scratch_path
 
 #: Texts are sorted in shards of about this many bytes.
 SHARD_BYTES = 8 << 20
@@ -130,6 +131,13 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select(*[F.coalesce(docs[name].cast("string"), F.lit("")).alias(name) for name in ("text", "lang", "source")])
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The table as written to the shared folder. Its size is then known, so Spark can join a
+    small one without dealing out the other side by language."""
+    df.write.parquet(path := scratch_path(df.sparkSession, "term-groups"))
+    return df.sparkSession.read.parquet(path)
+
+
 def _share(n: str, total: str) -> str:
     """SQL for a smoothed share in billionths, exact for any count."""
     return f"1 + (cast({n} + 2 as decimal(20, 0)) * 1000000000) div ({total} + 2 * terms)"
@@ -159,11 +167,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     terms = settle(counts.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("by_source")
     ).where(F.col("docs") >= least_docs).drop("docs"))
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("in_lang"))
+    languages = _written(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("in_lang")))
     own = terms.join(languages, "lang").select(
         "lang", "term", "terms", F.expr(_share("n", "in_lang")).alias("q"), F.inline("by_source"))
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = settle(_named(docs).select("lang", "source").distinct().join(languages.drop("in_lang"), "lang", "left").join(
+    groups = _written(_named(docs).select("lang", "source").distinct().join(languages.drop("in_lang"), "lang", "left").join(
         totals, ["lang", "source"], "left").select(
         "lang", "source", F.coalesce("terms", F.lit(0)).alias("terms"), F.coalesce("total", F.lit(0)).alias("total")
     ).withColumn("none", F.expr(f"case when terms > 0 then {_share('0', 'total')} end")))
