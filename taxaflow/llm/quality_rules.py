@@ -171,9 +171,9 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str
     null text is an empty one. Rows may repeat; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sample = docs.select("text").where(F.octet_length("text") <= SAMPLE_BYTES).sample(0.1, 7).limit(SAMPLE).toArrow()
-    # Functions are sent to the executors once, with the rest of the task.
-    order = by_rejection_per_cost(rules, sample.column("text").combine_chunks(), reported)
+    # Rows are taken from as few partitions as hold enough of them.
+    sample = docs.select("text").where(F.octet_length("text") <= SAMPLE_BYTES).sample(0.1, 7).take(SAMPLE)
+    order = by_rejection_per_cost(rules, pa.array([row.text for row in sample], pa.string()), reported)
     names = pa.array([*(rule.name for rule in order), None])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
