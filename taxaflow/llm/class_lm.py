@@ -23,7 +23,7 @@ from taxaflow.llm.words import SPACES, blocks, word_hashes
 
 #: Words that make up at least one in so many tokens are sent to every task, and those
 #: of one in CLUSTERED take part in the exchange. There can be no more words than that.
-FREQUENT, CLUSTERED = 1 << 18, 1 << 13
+FREQUENT, CLUSTERED = 1 << 21, 1 << 13
 #: Tokens that a task counts before it passes sums on.
 COUNTED = 4_000_000
 
