@@ -5,9 +5,8 @@ A node's walk moves to the node named as its parent and stops at a node whose
 parent is NULL, 0 or no node. Each round joins every unfinished node to the end
 of its covered segment, doubling the segment, so a tree of depth D needs about
 log2(D) rounds, each one shuffle join over the node table, not D rounds. The
-state is checkpointed every two rounds to the shared checkpoint folder: lineage
-stays two joins deep and a lost executor recomputes at most two rounds, not the
-whole walk.
+state is checkpointed every round to the shared checkpoint folder, so a lost
+executor recomputes at most one round, not the whole walk.
 
 Walks that never stop (they run into a parent cycle) are detected exactly: in
 the first round in which no walk finishes, every unfinished walk is cyclic

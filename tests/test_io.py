@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 
 from taxaflow.operators.checks import key_violations
 from taxaflow.plans import checklist
@@ -85,12 +86,22 @@ def test_key_list_skips_header_and_blank_lines(spark):
     assert rows == [4, 4, 70]
 
 
-def test_key_list_fails_on_text(spark):
+@pytest.mark.parametrize("line", ["four", "tsn", '"5"', "5\t6", "5 "])
+def test_key_list_fails_on_other_lines(spark, line):
     path = os.path.join(fresh_dir(), "ids.tsv")
     with open(path, "w") as fh:
-        fh.write("tsn\n4\nfour\n")
-    with pytest.raises(Exception):
-        scan_key_list(spark, path).collect()
+        fh.write(f"tsn\n4\n{line}\n7\n")
+    for read in (DataFrame.collect, DataFrame.count):
+        with pytest.raises(Exception, match="not an integer id"):
+            read(scan_key_list(spark, path))
+
+
+def test_key_list_of_several_files_skips_each_header(spark):
+    folder = fresh_dir()
+    for name, text in (("a", "tsn\n1\n\n2\n"), ("b", "tsn\n"), ("c", ""), ("d", "tsn\n3")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    assert sorted(r.tsn for r in scan_key_list(spark, folder).collect()) == [1, 2, 3]
 
 
 def test_key_violations_reports_null_and_repeats(spark):
