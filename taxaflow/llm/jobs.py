@@ -74,13 +74,16 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in each document: counts by kind, and all spans as kind:start:end."""
+    """Secrets in each document: counts by kind, all spans as kind:start:end, and for each value
+    in a credential's place how hard it is to guess, as start:end:logarithm."""
     found = scan_secrets(_table(spark, root, "documents"))
     base = F.filter("spans", lambda span: span.kind != "guess")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.array_join(F.transform("ratings", lambda one: F.concat_ws(
+                            ":", one.start, one.end, F.format_number(one.log_guesses, 1))), ",").alias("ratings"))
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,10 @@ def _linked(size: int, similarity: float):
         sets = [own for batch in table.to_batches() for part in blocks(batch)
                 for own in shingle_sets(part.column("text"), size)]
         sizes = np.array([len(own) for own in sets])
+        # A document may also have rows without words; they link to nothing.
+        filled = np.flatnonzero(sizes)
+        nodes, sets, sizes = nodes[filled], [sets[row] for row in filled], sizes[filled]
+        probes = np.flatnonzero(np.isin(filled, probes))
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
         group = np.unique(nodes, return_inverse=True)[1]

@@ -54,8 +54,13 @@ def commit_batch(changes: DataFrame, path: str, batch: str, rank_file: str, vers
         _counted(ranks), "change string, source string, lang string, tokens long")
     sums = counted.withColumn("sign", sign).groupBy("source", "lang").agg(
         F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    sums.select("source", "lang", F.lit(version).alias("version"), "documents", "tokens", F.lit(batch).alias("batch")
-                ).write.partitionBy("batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    # The marker replaces the sums of an earlier commit even if this one has no rows.
+    marker = changes.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("lang"),
+        F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens"))
+    sums.unionByName(marker).select(
+        "source", "lang", F.lit(version).alias("version"), "documents", "tokens", F.lit(batch).alias("batch")
+    ).write.partitionBy("batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def token_totals(spark: SparkSession, path: str) -> DataFrame:

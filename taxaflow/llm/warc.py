@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from taxaflow.session import scratch_path
+
 #: A reader holds one archive file in memory, so files are cut after this many records.
 RECORDS_PER_FILE = 2000
 
@@ -33,13 +35,16 @@ def resolve_payloads(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     originals = (pages.where(F.octet_length(payload) >= least_bytes).groupBy("payload_digest")
                  .agg(F.max("page_id").alias("original_id"), F.count("*").alias("pages"))
                  .where("pages > 1").drop("pages"))
+    # As a written table its size is known, so Spark can join it without moving pages.
+    originals.write.parquet(path := scratch_path(pages.sparkSession, "originals"))
+    originals = pages.sparkSession.read.parquet(path)
     return pages.join(originals, "payload_digest", "left").withColumn(
         "original_id", F.when(F.col("page_id").eqNullSafe(F.col("original_id")), None).otherwise(F.col("original_id")))
 
 
 def _record_id(page_id: Column) -> Column:
-    """The same page always has the same record id."""
-    digest = F.md5(F.concat(F.lit("page "), page_id.cast("string")))
+    """The same payload of the same page always has the same record id."""
+    digest = F.md5(F.concat(F.lit("page "), page_id.cast("string"), F.lit(" "), F.col("payload_digest")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
         digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
@@ -47,7 +52,7 @@ def _record_id(page_id: Column) -> Column:
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
     """Write one WARC record per row of `pages` (page_id, url, html) below `path`.
 
-    Headers are fresh: ids follow from the page_id, the date is that of writing.
+    Headers are fresh: ids follow from page_id and payload, the date is that of writing in UTC.
     White space and control characters in urls are percent-encoded; a null url or
     page_id leaves its header out. Other columns are ignored.
     """
@@ -59,7 +64,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
         "\r\n", F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(
+            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         F.when(revisit, line("WARC-Refers-To", _record_id(F.col("original_id")))),

@@ -6,6 +6,7 @@ All texts, pages and credentials here are made up for the tests.
 from __future__ import annotations
 
 import random
+from math import log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from taxaflow.llm.decontaminate import contamination
 from taxaflow.llm.fingerprints import GRAM, WINDOW, as_text, likeness, next_lower, winnow, with_next
 from taxaflow.llm.mixing import mix, mixed_documents
 from taxaflow.llm.near_dedup import near_duplicates
-from taxaflow.llm.secret_scan import corpus_words, find_secrets, log_guesses, scan_secrets
+from taxaflow.llm.secret_scan import log_guesses, scan_secrets, word_prices
 from taxaflow.llm.sharding import assign_shards, jump_hash
 from taxaflow.llm.token_rollup import commit_batch, token_totals
 from taxaflow.llm.warc import read_archive, resolve_revisits, write_archive
@@ -72,6 +73,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert found == brute_groups(texts, 3, 0.85)
 
 
+def test_near_duplicates_of_ids_with_blank_rows(spark):
+    texts = [(1, prose(60, 1)), (1, None), (1, " "), (2, prose(60, 1) + " end"), (2, None), (3, None)]
+    for order in (texts, texts[::-1]):
+        found = near_duplicates(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), 3, 0.85).collect()
+        assert sorted((r.doc_id, r.n_shingles > 0, r.component_id) for r in found) == [
+            (1, False, 1), (1, False, 1), (1, True, 1), (2, False, 2), (2, True, 1), (3, False, 3)]
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     rows = [(7, prose(60, 1)), (7, prose(60, 1)), (3, prose(60, 1)), (None, prose(60, 1)),
             (None, prose(60, 2)), (None, prose(60, 2)), (7, prose(60, 3))]
@@ -174,13 +183,47 @@ def test_archives_round_trip_and_revisits_resolve(spark):
     assert {i: r.original_page for i, r in found.items() if r.record_type == "revisit"} == {1: 3, 2: 3}
 
 
-def test_guess_costs_and_spans():
+def test_captures_of_one_page_keep_their_own_payloads(spark):
+    one, two = "<p>one</p>" * 200, "<p>two</p>" * 200
+    rows = [(9, "u", one), (9, "u", two), (3, "v", one), (4, "w", two), (4, "w", two)]
+    path = scratch_path(spark, "test-warc")
+    write_archive(table(spark, rows, "page_id long, url string, html string"), path)
+    found = resolve_revisits(read_archive(spark, path)).collect()
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in found) == sorted((i, html) for i, _, html in rows)
+    write_archive(table(spark, [], "page_id long, url string, html string"), path + "-empty")
+    assert resolve_revisits(read_archive(spark, path + "-empty")).collect() == []
+
+
+def test_guess_costs_and_spans(spark):
     assert log_guesses("password2024") < log_guesses("qwertyuiop11") < log_guesses("xK9$vTq2#LmZ")
     assert log_guesses("aaaaaaaaaaaaaaaa") < 3 and log_guesses("") == 0
     text = "é password=abcd1234 pwd: xK9$vTq2#LmZ pwd: password1 AKIA" + "A1" * 8 + " " + "0f" * 20 + " token=short"
-    found = [(kind, text[a:b]) for kind, a, b in find_secrets(text, 10, ("password",))]
-    assert found == [("assign", "password=abcd1234"), ("guess", "xK9$vTq2#LmZ"), ("access", "AKIA" + "A1" * 8),
-                     ("hex", "0f" * 20)]
+    known = spark.createDataFrame([("password", 0.3)], "word string, price double")
+    found = scan_secrets(table(spark, [(1, text)]), 10, known).first()
+    assert [(kind, text[a:b]) for kind, a, b in found.spans] == [
+        ("assign", "password=abcd1234"), ("guess", "xK9$vTq2#LmZ"), ("access", "AKIA" + "A1" * 8), ("hex", "0f" * 20)]
+    assert [text[a:b] for a, b, _ in found.ratings] == ["abcd1234", "xK9$vTq2#LmZ", "password1"]
+
+
+def test_guess_costs_are_those_of_the_cheapest_segmentation():
+    words = {"pass": 0.5, "as": 0.9, "admin": 0.7, "sad": 1.1}
+    near = lambda a, b: a != b and {a, b} in ({"a", "s"}, {"s", "d"}, {"a", "w"}, {"s", "w"}, {"d", "w"})
+
+    def piece(part):
+        size = 10 if part.isdigit() else 26
+        costs = [log10(size)] if len(part) == 1 else []
+        if len(part) > 2 and len(set(part)) == 1:
+            costs.append(log10(size * len(part)))
+        if len(part) > 2 and all(near(*two) for two in zip(part, part[1:])):
+            costs.append(log10(47 * len(part)) + 0.3 * (len(part) - 1))
+        return min([*costs, words.get(part, 99), 99])
+
+    def cheapest(value):
+        return min((piece(value[:n]) + cheapest(value[n:]) for n in range(1, len(value) + 1)), default=0)
+
+    draw = random.Random(1)
+    values = ["passsssssss", "adminnnnnnn", *("".join(draw.choice("asdwp7") for _ in range(9)) for _ in range(60))]
+    assert [log_guesses(value, words) for value in values] == pytest.approx([cheapest(value) for value in values])
 
 
 def test_words_of_the_corpus_are_easy_to_guess(spark):
@@ -188,10 +231,11 @@ def test_words_of_the_corpus_are_easy_to_guess(spark):
     prose = ["Login fails if the password is incorrect.", "An incorrect link was generated here",
              "the token is generated. Then an incorrect, generated link follows", "password is qzxvkjwpyhg", "password is qzxvkjwpyhg"]
     docs = table(spark, list(enumerate(prose)))
-    assert "generated" in corpus_words(docs)
-    assert "qzxvkjwpyhg" not in corpus_words(docs) and len(corpus_words(docs, 1)) <= 1
-    found = {r.doc_id: [span.kind for span in r.spans] for r in scan_secrets(docs).collect()}
-    assert found == {0: [], 1: [], 2: [], 3: ["guess"], 4: ["guess"]}
+    known = {row.word for row in word_prices(docs).collect()}
+    assert "generated" in known and "qzxvkjwpyhg" not in known
+    found = {r.doc_id: r for r in scan_secrets(docs).collect()}
+    assert {i: [span.kind for span in r.spans] for i, r in found.items()} == {0: [], 1: [], 2: [], 3: ["guess"], 4: ["guess"]}
+    assert {i: len(r.ratings) for i, r in found.items()} == {0: 1, 1: 0, 2: 1, 3: 1, 4: 1}
 
 
 def test_rules_tell_held_out_junk_from_prose(spark):
@@ -248,6 +292,11 @@ def test_rollup_adds_deltas_and_replays_batches(spark, tmp_path):
     commit_batch(feed([("delete", "s", "en", "abc"), ("insert", "s", "en", "ab"), ("delete", None, "en", "é")]),
                  path, "2", str(ranks), "bytes")
     assert [tuple(r) for r in token_totals(spark, path).collect()] == [("s", "en", "bytes", 2, 2)]
+    # A batch that is empty when it is committed again takes its old sums away.
+    commit_batch(feed([]), path, "2", str(ranks), "bytes")
+    assert {tuple(r) for r in token_totals(spark, path).collect()} == {("s", "en", "bytes", 2, 3), (None, "en", "bytes", 1, 2)}
+    commit_batch(feed([]), path, "1", str(ranks), "bytes")
+    assert token_totals(spark, path).collect() == []
 
 
 @pytest.mark.parametrize("empty", [False, True])
