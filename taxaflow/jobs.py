@@ -12,11 +12,11 @@ from taxaflow.operators import checks, filters, lookups
 from taxaflow.operators import links as links_ops
 from taxaflow.operators import names as names_ops
 from taxaflow.operators import vernaculars as vernacular_ops
-from taxaflow.plans import checklist, convert, quality, reports
+from taxaflow.plans import checklist, convert, groups, quality, reports
 from taxaflow.plans import tree as tree_reports
 from taxaflow.session import scratch_path
 from taxaflow.sinks.tsv import export_tsv, read_lines
-from taxaflow.sources.snapshot import load_snapshot
+from taxaflow.sources.snapshot import load_earlier, load_snapshot
 
 
 # ---------------------------------------------------------------- checklist tables
@@ -445,3 +445,20 @@ def family_area_richness(spark: SparkSession, root: str) -> DataFrame:
 def taxon_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One self-contained record per taxon with its names, areas and references."""
     return reports.taxon_profiles(load_snapshot(spark, root))
+
+
+# ---------------------------------------------------------------- groups of the tree
+
+def publication_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest taxon that holds everything a publication is cited for, per root."""
+    return groups.publication_scope(load_snapshot(spark, root))
+
+
+def moved_subtrees(spark: SparkSession, root: str) -> DataFrame:
+    """Groups that moved to another parent since the release before."""
+    return groups.moved_subtrees(load_earlier(spark, root)["hierarchy"], load_snapshot(spark, root)["hierarchy"])
+
+
+def taxon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct areas and publications of each taxon and everything below it."""
+    return groups.taxon_coverage(load_snapshot(spark, root))

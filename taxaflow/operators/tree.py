@@ -40,7 +40,8 @@ def walk_edges(hierarchy: DataFrame) -> DataFrame:
     return joined.select("tsn", F.col("_pid").alias("parent"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -93,13 +94,13 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
         extra = [F.coalesce(F.col("_children"), F.lit(0)).alias("below")]
     state = nodes.select("tsn", F.col("parent").alias("nxt"), F.lit(1).cast("long").alias("span"),
                          *[col.alias(name) for name, col in initial.items()], *extra)
-    state = _checkpoint(state)
+    state = checkpoint(state)
     active = state.filter(F.col("nxt").isNotNull()).count()
     span = 1
     while active:
         # One doubling step per checkpoint, so no step is computed again by the next.
         # If no walk finished in a step, every unfinished walk is cyclic.
-        state = _checkpoint(_double(state, combine, count_below))
+        state = checkpoint(_double(state, combine, count_below))
         span *= 2
         still = state.filter(F.col("nxt").isNotNull()).count()
         if still == active:
@@ -108,10 +109,10 @@ def walk(nodes: DataFrame, initial: dict[str, Column] | None = None,
     result = state
     if active and cover_cycles:
         finished = state.filter(F.col("nxt").isNull())
-        cyclic = _checkpoint(state.filter(F.col("nxt").isNotNull()))
+        cyclic = checkpoint(state.filter(F.col("nxt").isNotNull()))
         needed = 2 ** math.ceil(math.log2(max(active, 1)))
         while span < needed:
-            cyclic = _checkpoint(_double(cyclic, combine, count_below))
+            cyclic = checkpoint(_double(cyclic, combine, count_below))
             span *= 2
         result = finished.unionByName(cyclic)
     return result.withColumn("cyclic", F.col("nxt").isNotNull())
@@ -168,6 +169,13 @@ def _cycles_of(walked: DataFrame) -> DataFrame:
                     F.col("_entry_cycle").alias("cycle_id"), "cycle_length"))
 
 
+def cycle_ids(edges: DataFrame) -> DataFrame:
+    """Nodes of ``edges`` (see :func:`walk_edges`) on a parent cycle, with ``cycle_id``, the
+    cycle's smallest node."""
+    walked = walk(edges, {"low": F.col("tsn")}, {"low": smallest}, cover_cycles=True)
+    return _cycles_of(walked).filter("on_cycle").select("tsn", "cycle_id")
+
+
 def cycle_members(hierarchy: DataFrame) -> DataFrame:
     """Nodes on a parent cycle with the cycle's length (1 for a self-parent).
 

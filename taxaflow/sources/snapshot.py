@@ -144,6 +144,18 @@ def load_snapshot(spark: SparkSession, root: str, fmt: str = "parquet",
     return Snapshot(spark, root, fmt, layout, **options)
 
 
+#: Tables that a snapshot folder can also hold as they were in the release before.
+EARLIER_TABLES = ("taxonomic_units", "hierarchy", "reference_links", "publications", "synonym_links")
+
+
+def load_earlier(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The release before the one under ``root``: ``earlier_<table>.parquet`` for each of
+    EARLIER_TABLES; the other tables are those of the release itself."""
+    snapshot = load_snapshot(spark, root)
+    return {table: read_table(spark, f"{snapshot.root}/earlier_{table}.parquet", table) if table in EARLIER_TABLES
+            else snapshot[table] for table in snapshot}
+
+
 def scan_source_tables(spark: SparkSession, root: str, fmt: str = "dump",
                        layout: str | None = None, **options: str) -> dict[str, DataFrame]:
     """Every source table of a snapshot as a typed relation.
