@@ -12,7 +12,7 @@ from taxaflow.operators import checks, filters, lookups
 from taxaflow.operators import links as links_ops
 from taxaflow.operators import names as names_ops
 from taxaflow.operators import vernaculars as vernacular_ops
-from taxaflow.plans import checklist, convert, groups, quality, reports
+from taxaflow.plans import checklist, convert, groups, quality, releases, reports
 from taxaflow.plans import tree as tree_reports
 from taxaflow.session import scratch_path
 from taxaflow.sinks.tsv import export_tsv, read_lines
@@ -447,6 +447,16 @@ def taxon_profiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.taxon_profiles(load_snapshot(spark, root))
 
 
+def shared_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of areas that at least 0.1 % of all species share."""
+    return reports.shared_areas(load_snapshot(spark, root))
+
+
+def replaced_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The current id of names deleted since the release before and entered anew."""
+    return releases.replaced_ids(load_earlier(spark, root)["taxonomic_units"], _units(spark, root))
+
+
 # ---------------------------------------------------------------- groups of the tree
 
 def publication_scope(spark: SparkSession, root: str) -> DataFrame:

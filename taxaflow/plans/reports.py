@@ -7,8 +7,11 @@ result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window, functions as F
 
 from taxaflow import rules
@@ -17,6 +20,7 @@ from taxaflow.functions.text import comparison_key, loosely_equals
 from taxaflow.operators.filters import filter_accepted_usage
 from taxaflow.operators.lookups import flag_extinct, join_rank_name
 from taxaflow.operators.names import map_name_status
+from taxaflow.operators.tree import checkpoint
 from taxaflow.plans.checklist import (
     build_distribution, build_reference, build_synonym, build_vernacular_name, name_core,
     taxon_core, usable_names, with_scientific_name,
@@ -227,6 +231,25 @@ def family_area_richness(tables: Tables) -> DataFrame:
         "family_tsn", "family", "area_key", "species", "extinct_species")
 
 
+def shared_areas(tables: Tables, least_share: float = 0.001) -> DataFrame:
+    """Sets of two or more areas that at least ``least_share`` of the accepted species in the
+    tree all live in: ``areas``, ascending, ``species`` and their ``share`` of the species with any area.
+
+    Species are those of :func:`family_area_richness`. The sets are found by pattern growth
+    over the species' area sets, so only sets that are frequent enough are ever formed."""
+    species = filter_accepted_usage(tables["taxonomic_units"].filter(F.col("rank_id") == rules.SPECIES_RANK_ID))
+    kept = species.join(tables["hierarchy"].select("tsn"), "tsn", "left_semi").select("tsn")
+    areas = checkpoint(build_distribution(tables).select(
+        F.col("taxonID").alias("tsn"), comparison_key("area").alias("area")).filter("area is not null").join(
+        kept, "tsn", "left_semi").groupBy("tsn").agg(F.collect_set("area").alias("items")))
+    total = areas.count()
+    least = max(1, math.ceil(Fraction(str(least_share)) * total))
+    # Half a species less keeps rounding from raising the bound.
+    sets = FPGrowth(minSupport=(least - 0.5) / max(total, 1)).fit(areas).freqItemsets
+    return sets.filter(F.size("items") > 1).select(
+        F.array_sort("items").alias("areas"), F.col("freq").alias("species"), (F.col("freq") / total).alias("share"))
+
+
 def taxon_profiles(tables: Tables) -> DataFrame:
     """One self-contained record per taxon, to load into a search index: its name,
     authorship, rank and extinct flag, and sorted arrays without repeats of its

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
 from taxaflow.operators.lineage import distinct_in_groups, lineages
-from taxaflow.plans import groups
+from taxaflow.plans import groups, reports
 from tests.edge_snapshot import edge_snapshot
 from tests.test_tree import EDGES, brute_walk
 
@@ -76,3 +77,24 @@ def test_scope_and_coverage_of_publications(spark):
         (1, 1, 2, 2, "Aus"), (2, 1, 1, 3, "Aus bus"), (3, 1, 2, 1, "Regnum"), (3, 9, 1, 9, "Planta")}
     assert {tuple(row) for row in groups.taxon_coverage(tables).collect()} == {
         (1, 2, 4), (2, 1, 4), (3, 1, 3), (4, 1, 1), (5, 1, 1), (9, 0, 1)}
+
+
+def test_shared_areas_equal_counting_all_sets(spark):
+    draw = random.Random(9)
+    tables = dict(edge_snapshot(spark))
+    areas = {tsn: {draw.choice("abcdef") for _ in range(draw.randrange(6))} for tsn in range(1, 121)}
+    frame = lambda table, rows, columns: spark.createDataFrame([], tables[table].schema).unionByName(
+        spark.createDataFrame(rows, columns), allowMissingColumns=True)
+    tables |= {
+        "taxonomic_units": frame("taxonomic_units", [(tsn, "valid", 220) for tsn in areas], "tsn BIGINT, name_usage STRING, rank_id INT"),
+        "hierarchy": frame("hierarchy", [(tsn, 0) for tsn in areas if tsn > 9], SCHEMA),
+        "geographic_div": frame("geographic_div", [(tsn, text) for tsn, own in areas.items() for area in own
+                                                   for text in (area, area.upper() + " ")], "tsn BIGINT, geographic_value STRING")}
+    kept = [own for tsn, own in areas.items() if tsn > 9 and own]
+    sets = [set(part) for size in range(2, 7) for part in combinations("abcdef", size)]
+    counted = {tuple(sorted(part)): sum(part <= own for own in kept) for part in sets}
+    for share in (0.05, 0.2, 0.001):
+        got = {tuple(row.areas): (row.species, row.share) for row in reports.shared_areas(tables, share).collect()}
+        assert got == {part: (n, n / len(kept)) for part, n in counted.items() if n and n >= share * len(kept)}
+    tables["geographic_div"] = tables["geographic_div"].limit(0)
+    assert reports.shared_areas(tables).collect() == []
