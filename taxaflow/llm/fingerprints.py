@@ -83,13 +83,14 @@ def next_lower(keys: DataFrame, bits: int = 18, levels: int = 3) -> DataFrame:
         after, "group").select("key", F.coalesce("own", "top").alias("next"))
 
 
-def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 12) -> DataFrame:
+def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 9) -> DataFrame:
     """Add `next`, a struct of the columns `kept` of the document with the next lower
     doc_id; the one with the lowest gets that of the highest.
 
     Documents are ordered within ranges of 2^bits ids. Each range also gets a copy of
     the document that follows it, so texts are moved once. Rows with equal ids follow
-    each other. Rows without an id have no next document.
+    each other. Rows without an id have no next document and are spread by the hash of
+    their text.
     """
     ids = docs.select("doc_id").where("doc_id is not null")
     tops = settle(ids.groupBy(F.shiftright("doc_id", bits).alias("range")).agg(F.max("doc_id").alias("top")))
@@ -102,8 +103,9 @@ def with_next(docs: DataFrame, kept: dict[str, Column], bits: int = 12) -> DataF
     guests = docs.join(docs.sparkSession.read.parquet(path), "doc_id").dropDuplicates(["for"]).select(
         *docs.columns, F.col("for").alias("range"), F.lit(True).alias("guest"))
     own = docs.select("*", F.shiftright("doc_id", bits).alias("range"), F.lit(False).alias("guest"))
-    order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
+    order = Window.partitionBy("range", "spread").orderBy("guest", F.desc("doc_id"))
     follower = F.when(F.col("doc_id").isNotNull(), F.lead(F.struct(*kept)).over(order))
     # What is made of a text is made after the texts have moved, so it need not move.
-    placed = own.unionByName(guests).repartition("range").withColumns(kept)
-    return placed.withColumn("next", follower).where("not guest").drop("range", "guest")
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0).alias("spread")
+    placed = own.unionByName(guests).select("*", spread).repartition("range", "spread").withColumns(kept)
+    return placed.withColumn("next", follower).where("not guest").drop("range", "spread", "guest")

@@ -34,12 +34,14 @@ def jump_hash(key: Column, shards: int) -> Column:
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add `shard` and `slot`, the row's place in its shard, gapless from 0.
 
-    Slots follow the hash of the key, so a shard's order is unrelated to that of the
-    input; rows with equal keys are neighbours in one shard. Null keys are equal keys.
+    A shard's order is unrelated to that of the input. Rows with equal keys, null ones
+    included, share a shard; they are numbered in several tasks if their other columns,
+    apart from texts, differ.
     Columns of `docs` named shard or slot are replaced. An empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
-    part = F.pmod(F.xxhash64(F.lit("part"), F.col(key)), F.lit(PARTS)).alias("_part")
+    others = [name for name, kind in docs.dtypes if kind != "string" and not kind.startswith("map") and name != key]
+    part = F.pmod(F.xxhash64(F.lit("part"), key, *others), F.lit(PARTS)).alias("_part")
     counts = docs.select(jump_hash(F.col(key), shards).alias("shard"), part).groupBy("shard", "_part").count()
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
