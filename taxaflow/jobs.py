@@ -472,3 +472,8 @@ def moved_subtrees(spark: SparkSession, root: str) -> DataFrame:
 def taxon_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Distinct areas and publications of each taxon and everything below it."""
     return groups.taxon_coverage(load_snapshot(spark, root))
+
+
+def reviewer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of experts who review the same names."""
+    return groups.reviewer_groups(load_snapshot(spark, root))

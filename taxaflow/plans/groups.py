@@ -1,4 +1,4 @@
-"""Reports on groups of the tree, each a taxon with everything below it."""
+"""Reports on groups: taxa with everything below them, and experts who work on the same names."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, functions as F
 
 from taxaflow.functions.text import comparison_key, loosely_equals
+from taxaflow.operators.communities import communities
 from taxaflow.operators.lineage import distinct_in_groups, group_sums, lineages, smallest_common
 from taxaflow.operators.tree import checkpoint
 from taxaflow.plans.checklist import build_distribution
@@ -69,3 +70,17 @@ def taxon_coverage(tables: Tables) -> DataFrame:
         *[F.sum(F.when(F.col("kind") == kind, F.col("n"))).alias(kind) for kind in ("areas", "publications")])
     return lineage.join(counts, "node", "left").select(
         "tsn", *[F.coalesce(kind, F.lit(0)).alias(kind) for kind in ("areas", "publications")])
+
+
+def reviewer_groups(tables: Tables) -> DataFrame:
+    """Per expert, ``group_id``: the smallest id among the experts that review mostly the same
+    names, so that a colleague can take over. Experts who share no name with others are alone.
+    Two experts are linked by the number of distinct names that both review."""
+    experts = tables["experts"].select("expert_id")
+    reviews = checkpoint(tables["reference_links"].filter(loosely_equals("doc_id_prefix", "EXP")).select(
+        "tsn", F.col("documentation_id").alias("a")).filter("tsn is not null").distinct().join(
+        experts.select(F.col("expert_id").alias("a")), "a", "left_semi"))
+    shared = reviews.join(reviews.withColumnRenamed("a", "b"), "tsn").filter("a < b").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("weight"))
+    found = communities(shared).select(F.col("node").alias("expert_id"), F.col("group").alias("group_id"))
+    return experts.join(found, "expert_id", "left").select("expert_id", F.coalesce("group_id", "expert_id").alias("group_id"))
