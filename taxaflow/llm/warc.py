@@ -2,7 +2,8 @@
 
 Record headers are grouped by payload digest. In each group one page keeps its payload
 as a response record; the others become revisit records that refer to it. Archives are
-gzipped WARC/1.1 files and can be read back and resolved again.
+WARC/1.1 files in which each record is a gzip member of its own, so that tools can seek to
+it. They can be read back and resolved again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from taxaflow.session import scratch_path
 
-#: A reader holds one archive file in memory, so files are cut after this many records.
-RECORDS_PER_FILE = 2000
+#: A reader holds one archive file in memory, so a file ends with the record that brings it to
+#: this many bytes before compression.
+FILE_BYTES = 64 << 20
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -49,9 +51,37 @@ def _record_id(page_id: Column) -> Column:
         digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
+def _members(file_bytes: int):
+    """Compress each record by itself and join the results to files of about `file_bytes`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = bytearray(), 0
+
+        def file():
+            # The text writer ends each row with a zero byte. So does a gzip member of less than
+            # 16 MB; after a longer one comes an empty one.
+            if held[-1]:
+                held.extend(gzip.compress(b"", mtime=0))
+            return pa.RecordBatch.from_arrays([pa.array([bytes(held[:-1])], pa.binary())], ["value"])
+
+        for batch in batches:
+            for record in batch.column("value"):
+                content = record.as_buffer()
+                held.extend(gzip.compress(content, 6, mtime=0))
+                size += content.size
+                if size >= file_bytes:
+                    yield file()
+                    held, size = bytearray(), 0
+        if held:
+            yield file()
+    return run
+
+
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000, file_bytes: int = FILE_BYTES) -> None:
     """Write one WARC record per row of `pages` (page_id, url, html) below `path`.
 
+    Files hold gzip members, one per record, whatever their names end in; a file ends with the
+    record that brings it to `file_bytes` before compression.
+
     Headers are fresh: ids follow from page_id and payload, the date is that of writing in UTC.
     White space and control characters in urls are percent-encoded; a null url or
     page_id leaves its header out. Other columns are ignored.
@@ -73,10 +103,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
         line("Page-ID", F.col("page_id").cast("string")),
         F.lit("Content-Type: application/http;msgtype=response"),
         line("Content-Length", (F.octet_length(payload) + len(_HTTP)).cast("string")))
-    # The writer adds the last of the two line ends that close a record.
-    record = F.concat(headers, F.lit("\r\n\r\n" + _HTTP), payload, F.lit("\r\n\r"))
-    pages.select(record.alias("value")).write.option("lineSep", "\n").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
+    record = F.concat(headers, F.lit("\r\n\r\n" + _HTTP), payload, F.lit("\r\n\r\n"))
+    pages.select(record.cast("binary").alias("value")).mapInArrow(_members(file_bytes), "value binary").select(
+        F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
 def _records(whole: bytes) -> Iterator[tuple[dict, memoryview]]:

@@ -6,6 +6,7 @@ All texts, pages and credentials here are made up for the tests.
 from __future__ import annotations
 
 import random
+import zlib
 from math import log10
 
 import pytest
@@ -194,6 +195,26 @@ def test_captures_of_one_page_keep_their_own_payloads(spark):
     assert resolve_revisits(read_archive(spark, path + "-empty")).collect() == []
 
 
+def test_each_archive_record_is_a_gzip_member(spark):
+    """Made-up pages, one of them longer than the 16 MB from which on a member can end in any byte."""
+    html = {1: "é" * 9_000_000, 2: "b" * 3000, 3: None, 4: "d" * 3000, 5: "e" * 10}
+    path = scratch_path(spark, "test-warc")
+    pages = table(spark, [(n, "u", text) for n, text in html.items()], "page_id long, url string, html string")
+    write_archive(pages.coalesce(1).sortWithinPartitions("page_id"), path, file_bytes=4000)
+    assert {r.page_id: bytes(r.payload).decode() for r in read_archive(spark, path).collect()} == {
+        n: text or "" for n, text in html.items()}
+    records = []
+    for file in spark.read.format("binaryFile").load(path).collect():
+        rest, found = bytes(file.content), []
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            found.append(member.decompress(rest))
+            rest = member.unused_data
+        assert sum(map(len, found[:-1])) < 4000 or found[-1] == b""
+        records += filter(None, found)
+    assert len(records) == 5 and all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+
+
 def test_guess_costs_and_spans(spark):
     assert log_guesses("password2024") < log_guesses("qwertyuiop11") < log_guesses("xK9$vTq2#LmZ")
     assert log_guesses("aaaaaaaaaaaaaaaa") < 3 and log_guesses("") == 0
