@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     publish = commands.add_parser("publish", help="convert the newest release folder")
     publish.add_argument("releases")
     publish.add_argument("out")
+    publish.add_argument("--metadata", help="JSON file whose fields the package keeps")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.command == "convert":
             counts = convert_checklist(load_snapshot(spark, args.snapshot, args.format), args.out)
         else:
-            counts = publish_latest_release(spark, args.releases, args.out)
+            counts = publish_latest_release(spark, args.releases, args.out, metadata=args.metadata)
         for row in counts.collect():
             print(f"{row['table']}\t{row['rows']}")
     elif args.command == "report":

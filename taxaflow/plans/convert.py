@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -64,17 +65,23 @@ def convert_checklist(tables: Tables, out: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def release_metadata(spark: SparkSession, released: date, known: str | None = None) -> DataFrame:
+    """One row of package metadata: ``released``, ``version`` and ``issued`` hold the release date
+    as text. ``known`` names a JSON file with one object, such as title and license,
+    whose other fields are kept."""
+    fields = spark.read.json(known, multiLine=True) if known else spark.range(0, 1, 1, 1).select()
+    return fields.withColumns({name: F.lit(released.isoformat()) for name in ("released", "version", "issued")})
+
+
 def publish_latest_release(spark: SparkSession, root: str, out: str,
-                           prefix: str = rules.RELEASE_DIR_PREFIX) -> DataFrame:
+                           prefix: str = rules.RELEASE_DIR_PREFIX, metadata: str | None = None) -> DataFrame:
     """Convert the newest release folder under ``root`` into the checklist package
-    at ``out``, as :func:`convert_checklist` does, and write the release date to
-    ``out/metadata`` as JSON (``released``, ``version`` and ``issued``).
+    at ``out``, as :func:`convert_checklist` does, and write its metadata to
+    ``out/metadata`` as JSON: the fields of the file ``metadata``, if given, with the release date.
 
     Returns the row count of each table with the date, ``released``. A root without
     a release folder is an error."""
     folder, released = latest_release(spark, root, prefix)
     counts = convert_checklist(load_snapshot(spark, folder), out)
-    day = F.lit(released.isoformat())
-    spark.range(0, 1, 1, 1).select(day.alias("released"), day.alias("version"), day.alias("issued")).write.mode(
-        "overwrite").json(f"{out.rstrip('/')}/{METADATA}")
+    release_metadata(spark, released, metadata).write.mode("overwrite").json(f"{out.rstrip('/')}/{METADATA}")
     return counts.withColumn("released", F.lit(released))

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from taxaflow.plans.convert import publish_latest_release
+from taxaflow.plans.convert import publish_latest_release, release_metadata
 from taxaflow.plans.matching import match_species_list, similar_species_names
 from taxaflow.session import scratch_path
 from tests.edge_snapshot import edge_snapshot
@@ -56,3 +56,13 @@ def test_newest_release_is_published(spark):
         {"released": day, "version": day, "issued": day}]
     with pytest.raises(Exception):
         publish_latest_release(spark, out, root, "dump")
+
+
+def test_release_metadata_keeps_known_fields(spark, tmp_path):
+    known = tmp_path / "package.json"
+    known.write_text('{\n "title": "Names",\n "issued": "2020-01-01",\n "creator": [{"family": "A"}]\n}')
+    stamped = {name: "2026-01-31" for name in ("released", "version", "issued")}
+    day = dt.date(2026, 1, 31)
+    assert release_metadata(spark, day).first().asDict() == stamped
+    assert release_metadata(spark, day, str(known)).first().asDict(recursive=True) == {
+        "title": "Names", "creator": [{"family": "A"}], **stamped}
