@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -108,17 +109,18 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 1000, file_byt
         F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
-def _records(whole: bytes) -> Iterator[tuple[dict, memoryview]]:
+def _records(content: bytes) -> Iterator[tuple[dict, bytes]]:
     """Headers, with lower-case names, and block of each record of an archive."""
-    whole = gzip.decompress(whole) if whole.startswith(b"\x1f\x8b") else whole
-    content, at = memoryview(whole), 0
-    while at < len(content):
-        end = whole.index(b"\r\n\r\n", at)
-        lines = whole[at:end].decode("utf-8", "replace").split("\r\n")
-        headers = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
-        stop = end + 4 + int(headers["content-length"])
-        yield headers, content[end + 4 : stop]
-        at = stop + 4
+    source = io.BytesIO(content)
+    # Read as a stream: decompressing all members at once copies the rest of the file for each.
+    with gzip.GzipFile(fileobj=source) if content.startswith(b"\x1f\x8b") else source as file:
+        while file.readline():
+            headers = {}
+            while line := file.readline().strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers[name.strip().lower()] = value.strip()
+            yield headers, file.read(int(headers["content-length"]))
+            file.read(4)
 
 
 _FIELDS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()),
@@ -133,7 +135,7 @@ def _parsed(payloads: bool):
                 rows = {name: [] for name in _FIELDS.names}
                 for headers, block in _records(content.as_py()):
                     revisit = headers["warc-type"] == "revisit"
-                    body = bytes(block).partition(b"\r\n\r\n")[2]
+                    body = block.partition(b"\r\n\r\n")[2]
                     page = headers.get("page-id")
                     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
                     for name, value in zip(_FIELDS.names, (
