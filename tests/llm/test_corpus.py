@@ -5,6 +5,7 @@ All texts, pages and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import random
 import zlib
 from math import log10
@@ -195,6 +196,15 @@ def test_captures_of_one_page_keep_their_own_payloads(spark):
     assert resolve_revisits(read_archive(spark, path + "-empty")).collect() == []
 
 
+def test_plain_and_gzipped_archives_read_alike(spark, tmp_path):
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nPage-ID: 7\r\nContent-Length: 21\r\n\r\n"
+              b"HTTP/1.1 200 OK\r\n\r\n\r\n\r\n\r\n")
+    (tmp_path / "plain.warc").write_bytes(record * 2)
+    (tmp_path / "small.warc.gz").write_bytes(gzip.compress(record) * 2)
+    found = read_archive(spark, str(tmp_path)).collect()
+    assert [(r.record_id, r.page_id, r.payload_bytes, bytes(r.payload)) for r in found] == [("<urn:a>", 7, 2, b"\r\n")] * 4
+
+
 def test_each_archive_record_is_a_gzip_member(spark):
     """Made-up pages, one of them longer than the 16 MB from which on a member can end in any byte."""
     html = {1: "é" * 9_000_000, 2: "b" * 3000, 3: None, 4: "d" * 3000, 5: "e" * 10}
