@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from taxaflow.operators import communities as operator
 from taxaflow.operators.communities import communities
 from taxaflow.plans.groups import reviewer_groups
 
@@ -45,6 +46,27 @@ def test_no_change_makes_groups_better(spark):
     assert_settled(pairs, group)
 
 
+def test_few_steps_settle_a_random_graph(spark, monkeypatch):
+    """Every written step costs the driver memory, so their number must not follow that of the moves."""
+    steps, write = [], operator.checkpoint
+    monkeypatch.setattr(operator, "checkpoint", lambda df: steps.append(1) or write(df))
+    pairs = random_pairs(2, nodes=40)
+    rows = [(a, b, weight) for (a, b), weight in pairs.items()]
+    group = {row.node: row.group for row in communities(spark.createDataFrame(rows, "a BIGINT, b BIGINT, weight BIGINT")).collect()}
+    assert_settled(pairs, group)
+    assert len(steps) <= 10
+
+
+def test_groups_settle_across_tasks(spark, monkeypatch):
+    """A graph too large for one task, with a group that is too large for any."""
+    monkeypatch.setattr(operator, "LINKS_PER_TASK", 100)
+    pairs = random_pairs(3, nodes=16) | {pair: 5 for pair in combinations(range(100, 112), 2)} | {(0, 100): 1}
+    rows = [(a, b, weight) for (a, b), weight in pairs.items()]
+    group = {row.node: row.group for row in communities(spark.createDataFrame(rows, "a BIGINT, b BIGINT, weight BIGINT")).collect()}
+    assert set(group) == {node for pair in pairs for node in pair}
+    assert_settled(pairs, group)
+
+
 def test_reviewer_groups_of_few_rows(spark):
     experts = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5)], "expert_id BIGINT")
     links = [(10, "EXP", 1), (10, "exp ", 2), (10, "EXP", 2), (20, "EXP", 3), (20, "EXP", 4), (30, "EXP", 5),
