@@ -30,6 +30,10 @@ from taxaflow.session import shared_dir
 # A value carried along walks: (initial value of a node, combine(earlier, later)).
 Combine = Callable[[Column, Column], Column]
 
+#: A node that more walks than this have reached is sent to them, so that they need not
+#: meet in one task. Most walks end at one of a few roots.
+CROWDED = 10_000
+
 
 def walk_edges(hierarchy: DataFrame) -> DataFrame:
     """``tsn`` and ``parent``, the node the walk moves to next: the stored parent
@@ -57,10 +61,15 @@ def _double(state: DataFrame, combine: dict[str, Combine], count_below: bool) ->
                          F.col("span").alias("_span"),
                          *[F.col(c).alias(f"_{c}") for c in combine])
     carried = ["below"] if count_below else []
-    stepped = active.join(ahead, active.nxt == ahead._t, "inner").select(
+    crowded = active.groupBy(F.col("nxt").alias("_t")).agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > CROWDED).select("_t")
+    stepped = [walks.select(
         "tsn", F.col("_nxt").alias("nxt"), (F.col("span") + F.col("_span")).alias("span"),
-        *[fn(F.col(c), F.col(f"_{c}")).alias(c) for c, fn in combine.items()], *carried)
-    doubled = finished.unionByName(stepped)
+        *[fn(F.col(c), F.col(f"_{c}")).alias(c) for c, fn in combine.items()], *carried) for walks in (
+        active.join(F.broadcast(ahead.join(F.broadcast(crowded), "_t", "left_semi")), F.expr("nxt = _t")),
+        active.join(F.broadcast(crowded), F.expr("nxt = _t"), "left_anti").join(ahead, F.expr("nxt = _t")))]
+    # Dealt by node: else walks would stay in the task of the node where they met.
+    doubled = finished.unionByName(stepped[0]).unionByName(stepped[1]).repartition("tsn")
     if not count_below:
         return doubled
     gains = active.groupBy(F.col("nxt").alias("_g")).agg(F.sum("below").alias("_gain"))

@@ -3,7 +3,10 @@ self-parents, dangling parents and roots of both kinds (NULL and 0)."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from taxaflow.operators import tree
 
@@ -76,3 +79,21 @@ def test_nearest_ranked(spark, hierarchy):
     expected = {t: tuple(next((n for n in path if rank_of.get(n) == rid), None)
                          for _, rid in wanted) for t, (path, _) in walks.items()}
     assert got == expected
+
+
+def test_walks_that_end_at_one_root_stay_spread(spark, monkeypatch):
+    """3,000 leaves below 50 nodes of one root: no task may hold most of them afterwards."""
+    monkeypatch.setattr(tree, "CROWDED", 100)
+    edges = [(1, 0)] + [(n, 1) for n in range(2, 52)] + [(n, 2 + n % 50) for n in range(100, 3100)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        nodes = spark.createDataFrame(edges, "tsn BIGINT, parent_tsn BIGINT")
+        rows = tree.walk(tree.walk_edges(nodes)).select("tsn", "span", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {row.tsn: row.span for row in rows} == {n: 1 if n == 1 else 2 if n < 100 else 3 for n, _ in edges}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
