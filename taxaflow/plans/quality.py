@@ -192,17 +192,18 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
     table they name, one row per (table, field, row ID, missing id): a Taxon's
     parent (0 and NULL mean none), name and cited publications, a Name's original
     publication, a Synonym's taxon and name, and the taxon of Distribution and
-    VernacularName rows. Every check is an anti join on the referenced key."""
-    taxon_ids = tables["hierarchy"].select(F.col("tsn").alias("_id"))
-    name_rows = usable_names(tables).select("tsn")
-    name_ids = name_rows.select(F.col("tsn").alias("_id"))
-    reference_ids = tables["publications"].select(F.col("publication_id").alias("_id"))
+    VernacularName rows.
 
-    def dangling(rows: DataFrame, table: str, field: str, ids: DataFrame) -> DataFrame:
-        missing = rows.join(ids, rows._ref == ids._id, "left_anti")
-        return missing.select(F.lit(table).alias("table"), F.lit(field).alias("field"),
-                              F.col("_row").cast("string").alias("ID"),
-                              F.col("_ref").alias("missing_id"))
+    All references go through one join on the table they name and the id, which keeps only
+    the known ids in memory. With a join per field, a task could hold the rows of all fields at
+    once; an anti join would be split up into those. Cited publications are checked before they are
+    made distinct, as few of them are missing."""
+    name_rows = usable_names(tables).select("tsn")
+    reference_ids = tables["publications"].select(F.col("publication_id").alias("_ref"))
+    ids = {"Taxon": tables["hierarchy"].select(F.col("tsn").alias("_ref")),
+           "Name": name_rows.select(F.col("tsn").alias("_ref")), "Reference": reference_ids}
+    known = reduce(DataFrame.unionByName, [rows.select(F.lit(target).alias("_target"), "_ref", F.lit(True).alias("_known"))
+                                           for target, rows in ids.items()])
 
     nodes = tables["hierarchy"].select(F.col("tsn").alias("_row"), "parent_tsn")
     parents = nodes.filter(F.col("parent_tsn").isNotNull() & (F.col("parent_tsn") != 0)).select(
@@ -211,8 +212,9 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
     # A Taxon's referenceID lists the ids of its PUB links, so read them from the
     # links directly rather than splitting the joined text.
     cited = (tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB"))
-             .select(F.col("tsn").alias("_row"), F.col("documentation_id").alias("_ref"))
-             .join(tables["hierarchy"].select(F.col("tsn").alias("_row")), "_row", "left_semi"))
+             .select(F.col("tsn").alias("_row"), F.col("documentation_id").alias("_ref")))
+    uncited = cited.join(reference_ids.hint("shuffle_hash"), "_ref", "left_anti").distinct().join(
+        tables["hierarchy"].select(F.col("tsn").alias("_row")), "_row", "left_semi")
     # A Name's publishedInID: the smallest PUB id flagged Y among its links.
     flagged = tables["reference_links"].filter(loosely_equals("doc_id_prefix", "PUB")
                                                & loosely_equals("original_desc_ind", "Y"))
@@ -226,17 +228,22 @@ def checklist_reference_integrity(tables: Tables) -> DataFrame:
                                               F.col("taxonID").alias("_ref")).distinct()
     common = build_vernacular_name(tables).select(F.col("taxonID").alias("_row"),
                                                   F.col("taxonID").alias("_ref")).distinct()
-    parts = [
-        dangling(parents, "Taxon", "parentID", taxon_ids),
-        dangling(names, "Taxon", "nameID", name_ids),
-        dangling(cited.distinct(), "Taxon", "referenceID", reference_ids),
-        dangling(published, "Name", "publishedInID", reference_ids),
-        dangling(syn_taxa, "Synonym", "taxonID", taxon_ids),
-        dangling(syn_names, "Synonym", "nameID", name_ids),
-        dangling(areas, "Distribution", "taxonID", taxon_ids),
-        dangling(common, "VernacularName", "taxonID", taxon_ids),
+    checks = [
+        (parents, "Taxon", "parentID", "Taxon"),
+        (names, "Taxon", "nameID", "Name"),
+        (published, "Name", "publishedInID", "Reference"),
+        (syn_taxa, "Synonym", "taxonID", "Taxon"),
+        (syn_names, "Synonym", "nameID", "Name"),
+        (areas, "Distribution", "taxonID", "Taxon"),
+        (common, "VernacularName", "taxonID", "Taxon"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    shaped = lambda rows, table, field, *more: rows.select(
+        F.lit(table).alias("table"), F.lit(field).alias("field"), F.col("_row").cast("string").alias("ID"),
+        F.col("_ref").alias("missing_id"), *more)
+    references = reduce(DataFrame.unionByName, [
+        shaped(rows, table, field, "_ref", F.lit(target).alias("_target")) for rows, table, field, target in checks])
+    missing = references.join(known.hint("shuffle_hash"), ["_target", "_ref"], "left").filter("_known is null")
+    return missing.select("table", "field", "ID", "missing_id").unionByName(shaped(uncited, "Taxon", "referenceID"))
 
 
 def name_authorship_mismatch(tables: Tables) -> DataFrame:

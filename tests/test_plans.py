@@ -35,3 +35,9 @@ def test_scan_prunes_columns(spark):
     df = jobs.flag_provisional(spark, os.path.join(data_dir(), "sf0.001"))
     text = plan_text(df)
     assert "ReadSchema: struct<tsn:bigint,uncertain_prnt_ind:string>" in text
+
+
+def test_references_are_checked_in_one_join(spark):
+    """With a join per field, one task could hold the rows of all fields at once."""
+    text = plan_text(jobs.checklist_reference_integrity(spark, os.path.join(data_dir(), "sf0.001")))
+    assert text.count("Join type: LeftAnti") == 1
