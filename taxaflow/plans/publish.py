@@ -12,9 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from taxaflow.operators.tree import checkpoint
 from taxaflow.plans.checklist import BUILDERS
 
 Tables = Mapping[str, DataFrame]
@@ -44,6 +44,16 @@ def read_published(spark: SparkSession, path: str, parts: Sequence[int] | None =
         *[f"{path}/rows/update={row.written}/part={row.part}" for row in stored if row.rows])
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``old`` without a partner in ``new``, with ``change`` "removed", and those of ``new``
+    without one in ``old``, with "added". Both sides are dealt out once, together."""
+    columns = old.columns
+    sides = old.withColumn("_more", F.lit(-1)).unionByName(new.withColumn("_more", F.lit(1)))
+    left = sides.groupBy(columns).agg(F.sum("_more").alias("_more")).filter("_more <> 0")
+    return left.select(*columns, F.when(F.col("_more") < 0, "removed").otherwise("added").alias("change"),
+                       F.explode(F.expr("array_repeat(true, CAST(abs(_more) AS INT))")).alias("_copy")).drop("_copy")
+
+
 def update_table(rows: DataFrame, path: str, not_compared: Sequence[str] = (), parts: int = PARTS) -> tuple[int, int, int]:
     """Make the published table at ``path`` hold exactly ``rows``, repeats included.
 
@@ -51,26 +61,35 @@ def update_table(rows: DataFrame, path: str, not_compared: Sequence[str] = (), p
     added ones are written to ``path/changes/update=<n>/change=<removed or added>``. Rows are equal
     if all columns but ``not_compared`` are, NULL being equal to NULL."""
     spark, columns = rows.sparkSession, rows.columns
-    new = checkpoint(rows.withColumn("part", F.pmod(F.xxhash64(columns[0]), F.lit(parts)).cast("int")))
-    checksum = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)"))
-    found = {row.part: tuple(row)[1:] for row in new.groupBy("part").agg(
-        F.count(F.lit(1)).alias("rows"), checksum(1).alias("sum_1"), checksum(2).alias("sum_2")).collect()}
     last = _manifest(spark, path)
     stored = {row.part: row for row in last.collect()} if last is not None else {}
-    before = {part: (row.rows, row.sum_1, row.sum_2) for part, row in stored.items()}
-    empty = (0, None, None)
-    changed = [part for part in range(parts) if found.get(part, empty) != before.get(part, empty)]
-    total = sum(own[0] for own in found.values())
-    if stored and not changed:
-        return 0, 0, total
     update = 1 + max((row.update for row in stored.values()), default=0)
-    fresh = new.filter(F.col("part").isin(changed))
-    fresh.write.mode("overwrite").partitionBy("part").parquet(f"{path}/rows/update={update}")
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(columns[0]), F.lit(parts)).cast("int"))
+
+    def save(kept: DataFrame) -> DataFrame:
+        written = f"{path}/rows/update={update}"
+        kept.sortWithinPartitions("part", columns[0]).write.mode("overwrite").partitionBy("part").parquet(written)
+        return spark.read.schema(dealt.schema).parquet(written)
+
+    # The first update writes every part, so it needs no copy to find the changed ones in.
+    new = dealt.persist(StorageLevel.DISK_ONLY) if stored else save(dealt)
+    try:
+        checksum = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)"))
+        found = {row.part: tuple(row)[1:] for row in new.groupBy("part").agg(
+            F.count(F.lit(1)).alias("rows"), checksum(1).alias("sum_1"), checksum(2).alias("sum_2")).collect()}
+        before = {part: (row.rows, row.sum_1, row.sum_2) for part, row in stored.items()}
+        empty = (0, None, None)
+        changed = [part for part in range(parts) if found.get(part, empty) != before.get(part, empty)]
+        total = sum(own[0] for own in found.values())
+        if stored and not changed:
+            return 0, 0, total
+        fresh = save(new.filter(F.col("part").isin(changed))) if stored else new
+    finally:
+        new.unpersist()
     compared = [column for column in columns if column not in not_compared]
     now = fresh.select(compared)
-    old = read_published(spark, path, changed).select(compared) if stored else now.limit(0)
-    changes = old.exceptAll(now).withColumn("change", F.lit("removed")).unionByName(
-        now.exceptAll(old).withColumn("change", F.lit("added")))
+    changes = row_changes(read_published(spark, path, changed).select(compared), now) if stored else now.withColumn(
+        "change", F.lit("added"))
     changes.write.mode("overwrite").partitionBy("change").parquet(f"{path}/changes/update={update}")
     counts = {row.change: row["count"] for row in spark.read.schema(changes.schema).parquet(
         f"{path}/changes/update={update}").groupBy("change").count().collect()}

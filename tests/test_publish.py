@@ -7,9 +7,10 @@ from collections import Counter
 from glob import glob
 
 from taxaflow.plans.checklist import BUILDERS
-from taxaflow.plans.publish import read_published, update_checklist, update_table
+from taxaflow.plans.publish import read_published, row_changes, update_checklist, update_table
 from taxaflow.session import scratch_path
 from tests.edge_snapshot import edge_snapshot
+from tests.test_plans import plan_text
 
 SCHEMA = "ID BIGINT, name STRING, status STRING"
 
@@ -39,6 +40,14 @@ def test_updates_apply_only_changes(spark):
     assert multiset(read_published(spark, path)) == Counter(first[:2])
 
 
+def test_changes_deal_out_both_sides_once(spark):
+    first = [(1, "a", None), (1, "a", None), (1, "a", None), (2, None, "s"), (3, "c", "s"), (None, None, None)]
+    second = [(1, "a", None), (2, None, "s"), (3, "d", "s"), (3, "d", "s"), (None, None, None)]
+    changes = row_changes(spark.createDataFrame(first, SCHEMA), spark.createDataFrame(second, SCHEMA))
+    assert plan_text(changes).count("Arguments: hashpartitioning") == 1
+    assert multiset(changes) == Counter({(1, "a", None, "removed"): 2, (3, "c", "s", "removed"): 1, (3, "d", "s", "added"): 2})
+
+
 def test_checklist_ends_with_the_rows_of_the_new_release(spark):
     tables = dict(edge_snapshot(spark))
     path = scratch_path(spark, "test-checklist")
